@@ -17,13 +17,17 @@ from pyspark.sql import types as T
 # when the short name is not registered on the classpath.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# CSV options that keep every microsecond of a timestamp and tell null
-# from empty text when a table is written and read back.
+# CSV options that keep every microsecond of a timestamp, keep leading and
+# trailing spaces of text, and tell null (written \N) from empty text
+# (written "") when a table is written and read back.
 CSV_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "escape": '"',
+    "nullValue": "\\N",
 }
 
 FORMATS = ("parquet", "csv", "avro")
