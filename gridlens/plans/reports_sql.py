@@ -306,3 +306,8 @@ PREPARE_READINGS_STRICT = f"""
 WITH {READINGS_CTE}
 SELECT * FROM readings WHERE carbon_intensity IS NOT NULL AND cfe IS NOT NULL
 """
+
+SOURCE_ROWS = """
+SELECT Datetime__UTC_, Country, Carbon_intensity_gCO_eq_kWh__direct_, Carbon_free_energy_percentage__CFE__
+FROM grid_hourly
+"""

@@ -72,8 +72,20 @@ def _norm(v):
     return v
 
 
+def _key(v):
+    if v is None:
+        return (1, "", 0)
+    if isinstance(v, (tuple, list)):
+        return (0, "seq", tuple(_key(x) for x in v))
+    if isinstance(v, dict):
+        return (0, "map", tuple(sorted((str(k), _key(x)) for k, x in v.items())))
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return (0, "num", v)
+    return (0, type(v).__name__, v)
+
+
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple(_key(v) for v in row)
 
 
 def assert_same_rows(actual_rows, expected_rows, ordered: bool = False, rel: float = 1e-9):
