@@ -9,6 +9,8 @@ batch replayed after a failure neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -272,6 +274,12 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     )
 
 
+def _month_index(epoch_us: int) -> int:
+    """Months since year 0 of a UTC instant given in epoch microseconds."""
+    t = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=epoch_us)
+    return t.year * 12 + t.month - 1
+
+
 def _hours_between(stored: DataFrame, lo_us: int | None, hi_us: int | None) -> DataFrame:
     start = _hour_start_us()
     cond = F.lit(True)
@@ -302,10 +310,12 @@ def emit_hours(
     stored = read_partitioned(spark, f"{base}/on_time", STORE_SCHEMA)
     if stored is None:
         return
+    # Only the (year, month) partitions that can hold hours of the range are read.
+    month_index = F.col("year") * 12 + F.col("month") - 1
     if lo is not None:
-        # Only years that can hold hours of this range are read.
-        first_year = spark.range(1).select(F.year(F.timestamp_micros(F.lit(lo)))).first()[0]
-        stored = stored.filter(F.col("year") >= first_year)
+        stored = stored.filter(month_index >= _month_index(lo))
+    if hi is not None:
+        stored = stored.filter(month_index <= _month_index(hi))
     closed = hourly_means(_hours_between(stored, lo, hi)).withColumn("batch", F.lit(batch).cast("long"))
     write_batch_partitions(closed, f"{base}/hourly", ("batch",))
 
