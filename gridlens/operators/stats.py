@@ -177,48 +177,67 @@ def quantiles_discrete(df: DataFrame, keys: Sequence[str], col: str, probs: Sequ
 
 
 def quantiles_linear(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact quantiles per group, interpolated linearly at position ``(n - 1) * p``.
+    """Exact quantiles per group, interpolated linearly at 0-based position ``(n - 1) * p``.
 
-    Values are first counted per (group, value), so repeated values cost one
-    row. The running count over each group's distinct values runs in a window
-    that spills to disk rather than holding a group in memory, and only the
-    values next to each wanted position are kept.
+    No group has to fit in one task:
+
+    1. rows are counted per (group, value), so repeated values cost one row;
+    2. the counts are range-partitioned by (group, value), which splits a
+       large group over many partitions in value order;
+    3. each (group, partition) block gets running counts in its own window
+       task, and the small table of block totals gives each block's offset;
+    4. only the values next to each wanted position, and the extremes, are kept.
     """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = [_prob_name(p) for p in probs]
     counted = (
         df.filter(F.col(col).isNotNull())
         .groupBy(*keys, F.col(col).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    order = Window.partitionBy(*keys).orderBy("_v")
-    whole = Window.partitionBy(*keys)
-    ranked = counted.select(
+    blocks = counted.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    block = Window.partitionBy(*keys, "_pid")
+    running = blocks.select(
         *keys,
+        "_pid",
         "_v",
-        (F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_c")).alias("_lo"),
-        F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hi"),
-        F.sum("_c").over(whole).alias("n"),
+        "_c",
+        F.sum("_c").over(block.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+        F.sum("_c").over(block).alias("_block"),
+    )
+    totals = running.groupBy(*keys, "_pid").agg(F.first("_block").alias("_block"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        "_pid",
+        F.coalesce(F.sum("_block").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_block").over(Window.partitionBy(*keys)).alias("n"),
     )
-    # A distinct value covers the 0-based positions [_lo, _hi). Each quantile
-    # needs the values at floor and ceil of its position.
-    picks = []
+    # A distinct value covers the 0-based positions [_lo, _hi).
+    ranked = running.join(offsets, [*keys, "_pid"]).select(
+        *keys,
+        "_v",
+        "n",
+        (F.col("_offset") + F.col("_run") - F.col("_c")).alias("_lo"),
+        (F.col("_offset") + F.col("_run")).alias("_hi"),
+    )
+
+    def covers(position):
+        return (F.col("_lo") <= position) & (position < F.col("_hi"))
+
+    picks, needed = [], (F.col("_lo") == 0) | (F.col("_hi") == F.col("n"))
     for p, name in zip(probs, names):
         pos = (F.col("n") - 1) * F.lit(p)
         lo_pos, hi_pos = F.floor(pos), F.ceil(pos)
-        frac = pos - lo_pos
+        needed = needed | covers(lo_pos) | covers(hi_pos)
         picks += [
-            F.max(F.when((F.col("_lo") <= lo_pos) & (lo_pos < F.col("_hi")), F.col("_v"))).alias(f"_{name}_a"),
-            F.max(F.when((F.col("_lo") <= hi_pos) & (hi_pos < F.col("_hi")), F.col("_v"))).alias(f"_{name}_b"),
-            F.first(frac).alias(f"_{name}_f"),
+            F.max(F.when(covers(lo_pos), F.col("_v"))).alias(f"_{name}_a"),
+            F.max(F.when(covers(hi_pos), F.col("_v"))).alias(f"_{name}_b"),
+            F.first(pos - lo_pos).alias(f"_{name}_f"),
         ]
-    needed = F.lit(False)
-    for p in probs:
-        pos = (F.col("n") - 1) * F.lit(p)
-        for at in (F.floor(pos), F.ceil(pos)):
-            needed = needed | ((F.col("_lo") <= at) & (at < F.col("_hi")))
-    edge = (F.col("_lo") == 0) | (F.col("_hi") == F.col("n"))
     result = (
-        ranked.filter(needed | edge)
+        ranked.filter(needed)
         .groupBy(*keys)
         .agg(F.first("n").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max"), *picks)
     )

@@ -39,3 +39,24 @@ def test_report_matches_reference_sql(spark, odd_dir, report, reference, ordered
     actual = spark_rows(report(spark, odd_dir))
     expected = duck_rows(odd_dir, reference)
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+def test_exact_quantiles_of_a_hot_group_spread_over_partitions(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from gridlens.operators.stats import quantiles_linear
+
+    rng = np.random.default_rng(7)
+    hot = rng.normal(300, 80, size=20000).round(3)
+    rows = [("hot", float(v)) for v in hot] + [("hot", float(hot[0]))] * 50 + [("small", 1.0), ("small", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    spread = df.repartitionByRange(8, "g", "v").select(F.spark_partition_id().alias("p"), "g").filter("g = 'hot'")
+    assert spread.select("p").distinct().count() > 1
+    got = {r.g: r for r in quantiles_linear(df, ["g"], "v").collect()}
+    values = np.array([v for g, v in rows if g == "hot"])
+    expected = np.quantile(values, [0.25, 0.5, 0.75])
+    assert got["hot"].n == len(values)
+    assert [got["hot"].p25, got["hot"].p50, got["hot"].p75] == pytest.approx(list(expected), rel=1e-12)
+    assert (got["hot"].min, got["hot"].max) == (values.min(), values.max())
+    assert (got["small"].p25, got["small"].p50, got["small"].p75) == (1.75, 2.5, 3.25)
