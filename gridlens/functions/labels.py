@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +28,18 @@ def file_tag(path: Column) -> Column:
 def code_or_name(code: Column, name: Column) -> Column:
     """A country's code where one matched, else its name as written."""
     return F.coalesce(code, name)
+
+
+def country_code(col: Column, mapping: Mapping[str, str]) -> Column:
+    """The code ``mapping`` gives a country name; names it does not list stay unchanged."""
+    if not mapping:
+        return col
+    codes = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
+    return F.coalesce(codes[col], col)
+
+
+def array_to_columns(df: DataFrame, col: str, names: Sequence[str]) -> DataFrame:
+    """Spread the elements of an array column over named columns (element 0 to the first name)."""
+    return df.select(
+        *[c for c in df.columns if c != col], *[F.get(F.col(col), i).alias(n) for i, n in enumerate(names)]
+    )
