@@ -9,7 +9,7 @@ country holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,6 +96,32 @@ def hourly_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
+def gap_spans(raw: DataFrame) -> DataFrame:
+    """Runs of missing hours inside each zone's hourly series.
+
+    Each zone's distinct valid hours are ordered; wherever two consecutive
+    reported hours are more than an hour apart, the hours between them form
+    a gap: first and last missing hour and how many there are. The window
+    holds one row per reported hour of one zone, so its size is set by the
+    calendar, not by the number of deliveries.
+    """
+    valid = valid_raw_rows(raw.select(RAW_ZONE, RAW_TIME, RAW_COUNTRY, RAW_INTENSITY, RAW_CFE))
+    hours = valid.select(F.col(RAW_ZONE).alias("zone_id"), "ts").distinct()
+    previous = F.lag("ts").over(Window.partitionBy("zone_id").orderBy("ts"))
+    steps = hours.select("zone_id", "ts", previous.alias("_prev"))
+    missing = F.timestamp_diff("HOUR", F.col("_prev"), F.col("ts")) - 1
+    return (
+        steps.filter(missing >= 1)
+        .select(
+            "zone_id",
+            (F.col("_prev") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+            (F.col("ts") - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
+            missing.cast("bigint").alias("missing_hours"),
+        )
+        .orderBy("zone_id", "gap_start")
+    )
+
+
 def country_name_mismatch(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Raw rows whose written country is not exactly their zone's canonical country.
 

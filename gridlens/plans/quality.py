@@ -18,6 +18,11 @@ def hourly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.hourly_coverage(raw_readings(spark, tables_dir))
 
 
+def zone_gap_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing hours inside each zone's hourly series, for targeted backfills."""
+    return quality.gap_spans(raw_readings(spark, tables_dir))
+
+
 def country_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose written country differs from their zone's canonical country."""
     return quality.country_name_mismatch(raw_readings(spark, tables_dir), zones(spark, tables_dir))

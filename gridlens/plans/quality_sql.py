@@ -62,6 +62,17 @@ FROM per_year
 ORDER BY zone_id, year
 """
 
+ZONE_GAP_SPANS = f"""
+WITH {VALID_RAW_CTE},
+hours AS (SELECT DISTINCT Zone_Id AS zone_id, CAST(pts AS TIMESTAMP) AS ts FROM valid),
+steps AS (SELECT zone_id, ts, lag(ts) OVER (PARTITION BY zone_id ORDER BY ts) AS prev FROM hours)
+SELECT zone_id, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', prev, ts) - 1 AS missing_hours
+FROM steps
+WHERE date_diff('hour', prev, ts) > 1
+ORDER BY zone_id, gap_start
+"""
+
 COUNTRY_NAME_MISMATCH = """
 SELECT h.Zone_Id AS zone_id, h.Country AS country, z.country AS zone_country, count(*) AS rows
 FROM grid_hourly h LEFT JOIN grid_zones z ON h.Zone_Id = z.zone_id

@@ -8,6 +8,7 @@ DataFrame: one plan from the raw table through cleaning to the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import rank, stats
 from gridlens.operators.clean import distinct_zone_readings
@@ -88,6 +89,30 @@ def zone_annual_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def zone_balanced_monthly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly means per canonical country that weigh every reporting zone equally.
+
+    Each zone's monthly mean comes first (valid rows once per zone, time and
+    both structs); a country's value is the mean of its zones' means, so a
+    zone that delivers more rows does not dominate its country.
+    """
+    per_zone = (
+        distinct_zone_readings(raw_readings(spark, tables_dir))
+        .groupBy("zone_id", "year", "month")
+        .agg(F.avg("carbon_intensity").alias("carbon_intensity"), F.avg("cfe").alias("cfe"))
+    )
+    return (
+        per_zone.join(zones(spark, tables_dir).select("zone_id", "country"), "zone_id")
+        .groupBy("country", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("zones"),
+            F.avg("carbon_intensity").alias("carbon_intensity"),
+            F.avg("cfe").alias("cfe"),
+        )
+        .orderBy("country", "year", "month")
+    )
+
+
 def stack_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings reshaped to one row per measure, labelled ``carbon-intensity`` or ``cfe``."""
     return stats.stack_metrics(

@@ -183,6 +183,20 @@ GROUP BY z.zone_id, gz.country, z.year
 ORDER BY z.zone_id, z.year
 """
 
+ZONE_BALANCED_MONTHLY_MEANS = f"""
+WITH {ZONE_READINGS_CTE},
+per_zone AS (
+  SELECT zone_id, year, CAST(month(ts) AS INTEGER) AS month,
+         avg(carbon_intensity) AS carbon_intensity, avg(cfe) AS cfe
+  FROM zone_readings GROUP BY zone_id, year, month(ts)
+)
+SELECT z.country, p.year, p.month, count(*) AS zones,
+       avg(p.carbon_intensity) AS carbon_intensity, avg(p.cfe) AS cfe
+FROM per_zone p JOIN grid_zones z ON p.zone_id = z.zone_id
+GROUP BY z.country, p.year, p.month
+ORDER BY z.country, p.year, p.month
+"""
+
 STACK_METRICS_LONG = f"""
 WITH {READINGS_CTE}
 SELECT ts, country, year, month, day, hour, 'carbon-intensity' AS metric, carbon_intensity AS value FROM readings

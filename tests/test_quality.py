@@ -14,6 +14,7 @@ from gridlens.plans import reports_sql
 CASES = [
     (plans.duplicate_readings_report, sql.DUPLICATE_READINGS_REPORT),
     (plans.hourly_coverage, sql.HOURLY_COVERAGE),
+    (plans.zone_gap_spans, sql.ZONE_GAP_SPANS),
     (plans.country_name_mismatch, sql.COUNTRY_NAME_MISMATCH),
     (plans.late_arrivals_report, sql.LATE_ARRIVALS_REPORT),
     (plans.restatement_changes, sql.RESTATEMENT_CHANGES),

@@ -20,6 +20,7 @@ CASES = [
     (reports.cohort_coverage_check, sql.COHORT_COVERAGE_CHECK, False),
     (reports.continent_annual_stats, sql.CONTINENT_ANNUAL_STATS, False),
     (reports.zone_annual_stats, sql.ZONE_ANNUAL_STATS, False),
+    (reports.zone_balanced_monthly_means, sql.ZONE_BALANCED_MONTHLY_MEANS, True),
     (reports.stack_metrics_long, sql.STACK_METRICS_LONG, False),
     (reports.country_quantiles_exact, sql.COUNTRY_QUANTILES_EXACT, False),
     (reports.hourly_summary_it_se, sql.HOURLY_SUMMARY_IT_SE, True),
