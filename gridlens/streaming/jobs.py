@@ -21,9 +21,11 @@ from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_
 from gridlens.schemas import RAW_INGESTED_AT, SOURCE_SCHEMA
 from gridlens.streaming.store import (
     STORE_SCHEMA,
+    in_months,
     merge_batch,
     read_partitioned,
     stored_readings,
+    touched_months,
     write_batch_partitions,
 )
 
@@ -169,35 +171,36 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("month", T.IntegerType(), True),
     ]
 )
+LATEST_PARTITIONS = ("year", "month")
+
+
+def _with_month_parts(df: DataFrame) -> DataFrame:
+    return df.withColumns({"year": F.year("ts").cast("int"), "month": F.month("ts").cast("int")})
 
 
 def merge_latest(spark: SparkSession, raw_batch: DataFrame, table: str) -> None:
     """Merge a batch of raw rows into the latest-reading table by (zone, hour).
 
-    Only the (year, month) partitions the batch touches are read and
-    rewritten. The later delivery wins and ties are settled by value, so
-    merging the same rows again, or in another order, changes nothing.
+    The table is partitioned by (year, month) of the reading; only the months
+    the batch touches are read and rewritten. The later delivery wins and
+    ties are settled by value, so merging the same rows again, or in another
+    order, changes nothing.
     """
-    deliveries = keyed_deliveries(raw_batch).withColumns(
-        {"year": F.year("ts").cast("int"), "month": F.month("ts").cast("int")}
-    )
-    months = [(r.year, r.month) for r in deliveries.select("year", "month").distinct().collect()]
+    deliveries = _with_month_parts(keyed_deliveries(raw_batch)).persist()
+    months = touched_months(deliveries)
     if not months:
+        deliveries.unpersist()
         return
     merged_input = deliveries.select(*LATEST_COLUMNS)
     current = read_partitioned(spark, table, LATEST_SCHEMA)
     if current is not None:
-        touched = F.lit(False)
-        for y, m in months:
-            touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-        merged_input = merged_input.unionByName(current.filter(touched).select(*LATEST_COLUMNS))
-    merged = latest_per_key(merged_input).withColumns(
-        {"year": F.year("ts").cast("int"), "month": F.month("ts").cast("int")}
-    )
+        merged_input = merged_input.unionByName(current.filter(in_months(months)).select(*LATEST_COLUMNS))
+    merged = _with_month_parts(latest_per_key(merged_input))
     # The merge reads the partitions it replaces: store it in the shared
     # checkpoint folder first, so the write never depends on files it removes.
     merged = merged.checkpoint(eager=True)
-    write_batch_partitions(merged, table, ("year", "month"))
+    write_batch_partitions(merged, table, LATEST_PARTITIONS)
+    deliveries.unpersist()
 
 
 def start_latest_upsert(

@@ -81,25 +81,46 @@ def clean_arrivals(raw: DataFrame) -> DataFrame:
     return calendar_parts(flat)
 
 
+# Largest batch, in rows, that is broadcast to the history it is compared
+# with; larger batches are compared with a shuffled join instead.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def touched_months(df: DataFrame) -> list[tuple[int, int]]:
+    """The (year, month) pairs a batch holds rows for: at most one per calendar month."""
+    return [(r.year, r.month) for r in df.select("year", "month").distinct().collect()]
+
+
+def in_months(months: list[tuple[int, int]]):
+    """True for rows of the listed (year, month) partitions."""
+    return (F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months])
+
+
 def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: int) -> DataFrame:
     """Cleaned arrivals of ``batch`` whose identity is not stored by an earlier batch.
 
-    Only the (year, month) partitions the arrivals touch are read. Rows the
-    same batch stored in an earlier attempt are ignored, so the answer does
-    not change when a batch runs again.
+    Only the (year, month) partitions the arrivals touch are read. When the
+    batch is small enough (checked by counting it) it is broadcast: the
+    history is scanned once, without a shuffle, to find which arriving
+    identities it already holds, and those are removed. Rows the same batch
+    stored in an earlier attempt are ignored, so the answer does not change
+    when a batch runs again.
     """
     stored = read_partitioned(spark, store, STORE_SCHEMA)
     if stored is None:
         return arrivals
-    months = [(r.year, r.month) for r in arrivals.select("year", "month").distinct().collect()]
+    months = touched_months(arrivals)
     if not months:
         return arrivals
-    touched = F.lit(False)
-    for y, m in months:
-        touched = touched | ((F.col("year") == y) & (F.col("month") == m))
-    history = stored.filter(touched & (F.col("batch") < batch)).select("year", "month", *IDENTITY)
-    cond = [arrivals[c].eqNullSafe(history[c]) for c in ("year", "month", *IDENTITY)]
-    return arrivals.join(history, cond, "left_anti")
+    keys = ("year", "month", *IDENTITY)
+    history = stored.filter(in_months(months) & (F.col("batch") < batch)).select(*keys)
+    arriving = arrivals.select(*keys)
+    if arrivals.count() <= BROADCAST_BATCH_ROWS:
+        known = history.join(F.broadcast(arriving), [history[c].eqNullSafe(arriving[c]) for c in keys], "left_semi")
+        known = F.broadcast(known)
+    else:
+        known = history
+    return arrivals.join(known, [arrivals[c].eqNullSafe(known[c]) for c in keys], "left_anti")
 
 
 def merge_batch(
@@ -113,9 +134,11 @@ def merge_batch(
     if quarantine_path is not None:
         rejected = quarantine(raw_batch).withColumn("batch", F.lit(batch).cast("long"))
         write_batch_partitions(rejected, quarantine_path, ("batch",))
-    fresh = new_readings(spark, clean_arrivals(raw_batch), store, batch).withColumn("batch", F.lit(batch).cast("long"))
+    arrivals = clean_arrivals(raw_batch).persist()
+    fresh = new_readings(spark, arrivals, store, batch).withColumn("batch", F.lit(batch).cast("long"))
     fresh = fresh.select(*STORE_SCHEMA.fieldNames()).persist()
     write_batch_partitions(fresh, store, ("year", "month", "batch"))
+    arrivals.unpersist()
     return fresh
 
 
