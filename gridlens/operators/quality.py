@@ -132,10 +132,10 @@ def country_name_mismatch(raw: DataFrame, zones: DataFrame) -> DataFrame:
     pairs = raw.groupBy(F.col(RAW_ZONE).alias("zone_id"), F.col(RAW_COUNTRY).alias("country")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    canon = zones.select("zone_id", F.col("country").alias("zone_country"))
+    canon = zones.select("zone_id", F.col("country").alias("zone_country"), F.lit(True).alias("_known"))
     return (
         pairs.join(canon, "zone_id", "left")
-        .filter(~F.col("country").eqNullSafe(F.col("zone_country")))
+        .filter(F.col("_known").isNull() | ~F.col("country").eqNullSafe(F.col("zone_country")))
         .select("zone_id", "country", "zone_country", F.col("rows").cast("bigint").alias("rows"))
         .orderBy("zone_id", "country")
     )

@@ -76,7 +76,7 @@ ORDER BY zone_id, gap_start
 COUNTRY_NAME_MISMATCH = """
 SELECT h.Zone_Id AS zone_id, h.Country AS country, z.country AS zone_country, count(*) AS rows
 FROM grid_hourly h LEFT JOIN grid_zones z ON h.Zone_Id = z.zone_id
-WHERE h.Country IS DISTINCT FROM z.country
+WHERE z.zone_id IS NULL OR h.Country IS DISTINCT FROM z.country
 GROUP BY h.Zone_Id, h.Country, z.country
 ORDER BY zone_id, country
 """

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators.clean import prepare
+from gridlens.operators.quality import require_schema
 from gridlens.sources.files import load_table
 
 
@@ -28,5 +29,9 @@ def countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, tables_dir: str, drop_invalid: bool = False) -> DataFrame:
-    """The cleaned readings table, as a lazy plan over the raw table."""
-    return prepare(raw_readings(spark, tables_dir), drop_invalid=drop_invalid)
+    """The cleaned readings table, as a lazy plan over the raw table.
+
+    The raw table's schema is checked first; a missing or mistyped column
+    stops the job before anything runs.
+    """
+    return prepare(require_schema(raw_readings(spark, tables_dir)), drop_invalid=drop_invalid)
