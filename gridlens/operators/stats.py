@@ -300,3 +300,51 @@ def hourly_summary(
             .drop("country_code")
         )
     return summary.select("country", "metric", "min", "p25", "p50", "p75", "max").orderBy("country", "metric")
+
+
+def measure_correlation(readings: DataFrame, keys: Sequence[str] = ("country", "year")) -> DataFrame:
+    """Pearson correlation and covariance of intensity and carbon-free share per group.
+
+    Only readings holding both numbers count (``pairs``); a group with fewer
+    than two pairs, or a constant measure, has a null correlation.
+    """
+    both = readings.filter(F.col("carbon_intensity").isNotNull() & F.col("cfe").isNotNull())
+    return (
+        both.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            # Covariance over the product of standard deviations; a constant
+            # measure gives a zero divisor and so a null correlation.
+            F.try_divide(
+                F.covar_pop("carbon_intensity", "cfe"),
+                F.stddev_pop("carbon_intensity") * F.stddev_pop("cfe"),
+            ).alias("correlation"),
+            F.covar_samp("carbon_intensity", "cfe").alias("covariance"),
+        )
+        .orderBy(*keys)
+    )
+
+
+def extreme_hours(readings: DataFrame, metric: str = "carbon_intensity") -> DataFrame:
+    """Each country's hour of day with the lowest and the highest mean ``metric``.
+
+    Ties go to the earlier hour; hours without a value are ignored. The
+    spread is the difference between the two means.
+    """
+    profile = hourly_profile(readings, metrics=(metric,)).filter(F.col(metric).isNotNull())
+    return (
+        profile.groupBy("country")
+        .agg(
+            F.min(F.struct(F.col(metric), F.col("hour"))).alias("_lo"),
+            F.max(F.struct(F.col(metric), -F.col("hour"))).alias("_hi"),
+        )
+        .select(
+            "country",
+            F.col("_lo.hour").alias("cleanest_hour"),
+            F.col(f"_lo.{metric}").alias("cleanest_mean"),
+            (-F.col("_hi.col2")).cast("int").alias("dirtiest_hour"),
+            F.col(f"_hi.{metric}").alias("dirtiest_mean"),
+            (F.col(f"_hi.{metric}") - F.col(f"_lo.{metric}")).alias("spread"),
+        )
+        .orderBy("country")
+    )

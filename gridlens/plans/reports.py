@@ -113,6 +113,16 @@ def zone_balanced_monthly_means(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def intensity_cfe_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and year: how closely carbon-free share moves against intensity."""
+    return stats.measure_correlation(readings(spark, tables_dir))
+
+
+def cleanest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: the UTC hour of day with the lowest and highest mean intensity, for shifting loads."""
+    return stats.extreme_hours(readings(spark, tables_dir))
+
+
 def stack_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings reshaped to one row per measure, labelled ``carbon-intensity`` or ``cfe``."""
     return stats.stack_metrics(

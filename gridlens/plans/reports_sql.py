@@ -325,3 +325,31 @@ SOURCE_ROWS = """
 SELECT Datetime__UTC_, Country, Carbon_intensity_gCO_eq_kWh__direct_, Carbon_free_energy_percentage__CFE__
 FROM grid_hourly
 """
+
+INTENSITY_CFE_CORRELATION = f"""
+WITH {READINGS_CTE}
+SELECT country, year, count(*) AS pairs,
+       corr(carbon_intensity, cfe) AS correlation,
+       covar_samp(carbon_intensity, cfe) AS covariance
+FROM readings
+WHERE carbon_intensity IS NOT NULL AND cfe IS NOT NULL
+GROUP BY country, year
+ORDER BY country, year
+"""
+
+CLEANEST_HOURS = f"""
+WITH {READINGS_CTE},
+profile AS (
+  SELECT country, hour, avg(carbon_intensity) AS m FROM readings GROUP BY country, hour
+),
+ranked AS (
+  SELECT country, hour, m,
+         row_number() OVER (PARTITION BY country ORDER BY m ASC, hour ASC) AS lo,
+         row_number() OVER (PARTITION BY country ORDER BY m DESC, hour ASC) AS hi
+  FROM profile WHERE m IS NOT NULL
+)
+SELECT a.country, a.hour AS cleanest_hour, a.m AS cleanest_mean,
+       b.hour AS dirtiest_hour, b.m AS dirtiest_mean, b.m - a.m AS spread
+FROM ranked a JOIN ranked b ON a.country = b.country AND a.lo = 1 AND b.hi = 1
+ORDER BY a.country
+"""

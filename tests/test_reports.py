@@ -32,6 +32,8 @@ CASES = [
     (reports.yoy_monthly_change, sql.YOY_MONTHLY_CHANGE, False),
     (reports.prepare_readings_strict, sql.PREPARE_READINGS_STRICT, False),
     (reports.readings_sql_view, sql.ANNUAL_STATS_IT_SE, True),
+    (reports.intensity_cfe_correlation, sql.INTENSITY_CFE_CORRELATION, True),
+    (reports.cleanest_hours, sql.CLEANEST_HOURS, True),
 ]
 
 
