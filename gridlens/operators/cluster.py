@@ -234,7 +234,7 @@ def silhouette(df: DataFrame, features: str = "features", cluster: str = "predic
 
     Spark computes it from per-cluster sums, without comparing pairs of points.
     """
-    if df.select(cluster).distinct().limit(2).count() < 2:
+    if df.agg(F.countDistinct(cluster)).first()[0] < 2:
         return None
     evaluator = ClusteringEvaluator(
         featuresCol=features, predictionCol=cluster, metricName="silhouette", distanceMeasure="squaredEuclidean"

@@ -21,6 +21,15 @@ from gridlens.functions.text import double_text
 from gridlens.functions.timeparts import period_start, year_epoch_millis
 
 POINT_COLUMNS = ("measurement", "time", "tags", "field", "value")
+POINTS_SCHEMA = T.StructType(
+    [
+        T.StructField("measurement", T.StringType(), False),
+        T.StructField("time", T.TimestampNTZType(), True),
+        T.StructField("tags", T.MapType(T.StringType(), T.StringType()), True),
+        T.StructField("field", T.StringType(), True),
+        T.StructField("value", T.DoubleType(), True),
+    ]
+)
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -58,8 +67,7 @@ def to_points(df: DataFrame, measurement: str, default_year: int = 2021) -> Data
         *[F.col(c).cast("double").alias(c) for c in numeric],
     )
     if not numeric:
-        return base.select(*POINT_COLUMNS[:3], F.lit(None).cast("string").alias("field"),
-                           F.lit(None).cast("double").alias("value")).limit(0)
+        return df.sparkSession.createDataFrame([], POINTS_SCHEMA)
     long = base.unpivot(["measurement", "time", "tags"], numeric, "field", "value")
     return long.filter(F.col("value").isNotNull()).select(*POINT_COLUMNS)
 

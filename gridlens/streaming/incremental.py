@@ -57,7 +57,7 @@ def done_days(spark: SparkSession, base: str) -> DataFrame | None:
 
 def is_done(spark: SparkSession, base: str, day: dt.date) -> bool:
     done = done_days(spark, base)
-    return done is not None and done.filter(F.col("day") == F.lit(day)).limit(1).count() > 0
+    return done is not None and done.filter(F.col("day") == F.lit(day)).count() > 0
 
 
 def partial_state(fresh: DataFrame, batch: int) -> DataFrame:
