@@ -53,9 +53,10 @@ def latest_readings_upsert(spark: SparkSession, tables_dir: str, table: str | No
     raw = raw_readings(spark, tables_dir)
     cutoff, later = _last_days(raw, DAILY_DAYS)
     day = incremental.ingest_day()
-    jobs.merge_latest(spark, raw.filter(day <= F.lit(cutoff)), table)
+    jobs.merge_latest(spark, raw.filter(day <= F.lit(cutoff)), table, incremental.batch_number(cutoff))
+    jobs.compact_latest(spark, table, incremental.batch_number(cutoff))
     for d in later:
-        jobs.merge_latest(spark, raw.filter(day == F.lit(d)), table)
+        jobs.merge_latest(spark, raw.filter(day == F.lit(d)), table, incremental.batch_number(d))
     if later:
-        jobs.merge_latest(spark, raw.filter(day == F.lit(later[-1])), table)
+        jobs.merge_latest(spark, raw.filter(day == F.lit(later[-1])), table, incremental.batch_number(later[-1]))
     return jobs.latest_table(spark, table).select(*LATEST_COLUMNS)

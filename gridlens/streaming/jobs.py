@@ -21,11 +21,9 @@ from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_
 from gridlens.schemas import RAW_INGESTED_AT, SOURCE_SCHEMA
 from gridlens.streaming.store import (
     STORE_SCHEMA,
-    in_months,
     merge_batch,
     read_partitioned,
     stored_readings,
-    touched_months,
     write_batch_partitions,
 )
 
@@ -159,7 +157,12 @@ def current_monthly_means(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Latest reading per zone and hour
 
-LATEST_SCHEMA = T.StructType(
+# The latest-reading table is kept merge-on-read: each merge appends the
+# batch's own winners under its batch number (its cost follows the batch,
+# however old the hours it touches), and compaction folds them into a new
+# snapshot version now and then. Reading takes the newest snapshot and lets
+# the winners of later batches replace its rows by key.
+DELTA_SCHEMA = T.StructType(
     [
         T.StructField("zone_id", T.StringType(), True),
         T.StructField("ts", T.TimestampNTZType(), True),
@@ -167,40 +170,82 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("carbon_intensity", T.DoubleType(), True),
         T.StructField("cfe", T.DoubleType(), True),
         T.StructField("ingested_at", T.TimestampType(), True),
-        T.StructField("year", T.IntegerType(), True),
-        T.StructField("month", T.IntegerType(), True),
+        T.StructField("batch", T.LongType(), True),
     ]
 )
-LATEST_PARTITIONS = ("year", "month")
+SNAPSHOT_SCHEMA = T.StructType([*DELTA_SCHEMA.fields[:-1], T.StructField("upto", T.LongType(), True)])
+# Most recent winners, in rows, that are broadcast when laid over a snapshot.
+BROADCAST_RECENT_ROWS = 2_000_000
+KEY = ["zone_id", "ts"]
 
 
-def _with_month_parts(df: DataFrame) -> DataFrame:
-    return df.withColumns({"year": F.year("ts").cast("int"), "month": F.month("ts").cast("int")})
-
-
-def merge_latest(spark: SparkSession, raw_batch: DataFrame, table: str) -> None:
+def merge_latest(spark: SparkSession, raw_batch: DataFrame, table: str, batch: int) -> None:
     """Merge a batch of raw rows into the latest-reading table by (zone, hour).
 
-    The table is partitioned by (year, month) of the reading; only the months
-    the batch touches are read and rewritten. The later delivery wins and
-    ties are settled by value, so merging the same rows again, or in another
-    order, changes nothing.
+    Only the batch's own winners are written, under its batch number, so a
+    merge costs what the batch holds and running it again rewrites the same
+    rows. Later deliveries win and ties are settled by value, so batches
+    merged in any order give the same table.
     """
-    deliveries = _with_month_parts(keyed_deliveries(raw_batch)).persist()
-    months = touched_months(deliveries)
-    if not months:
-        deliveries.unpersist()
-        return
-    merged_input = deliveries.select(*LATEST_COLUMNS)
-    current = read_partitioned(spark, table, LATEST_SCHEMA)
-    if current is not None:
-        merged_input = merged_input.unionByName(current.filter(in_months(months)).select(*LATEST_COLUMNS))
-    merged = _with_month_parts(latest_per_key(merged_input))
-    # The merge reads the partitions it replaces: store it in the shared
-    # checkpoint folder first, so the write never depends on files it removes.
-    merged = merged.checkpoint(eager=True)
-    write_batch_partitions(merged, table, LATEST_PARTITIONS)
-    deliveries.unpersist()
+    winners = latest_per_key(keyed_deliveries(raw_batch)).withColumn("batch", F.lit(batch).cast("long"))
+    write_batch_partitions(winners, f"{table}/deltas", ("batch",))
+
+
+def _newest_snapshot(spark: SparkSession, table: str, upto: int | None) -> tuple[DataFrame | None, int | None]:
+    snapshots = read_partitioned(spark, f"{table}/snapshots", SNAPSHOT_SCHEMA)
+    if snapshots is None:
+        return None, None
+    versions = snapshots.select("upto").distinct()
+    if upto is not None:
+        versions = versions.filter(F.col("upto") <= upto)
+    newest = versions.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return None, None
+    return snapshots.filter(F.col("upto") == newest).select(*LATEST_COLUMNS), newest
+
+
+def latest_table(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The current reading per (zone, hour): the newest snapshot with later winners laid over it.
+
+    Snapshot rows whose key has no later winner are kept as they are; the
+    others are settled together with those winners. When the later winners
+    are few enough (checked by counting them) they are broadcast, so the
+    snapshot is read without a shuffle.
+    """
+    base, snap = _newest_snapshot(spark, table, upto)
+    deltas = read_partitioned(spark, f"{table}/deltas", DELTA_SCHEMA)
+    if deltas is not None:
+        if snap is not None:
+            deltas = deltas.filter(F.col("batch") > snap)
+        if upto is not None:
+            deltas = deltas.filter(F.col("batch") <= upto)
+        recent = latest_per_key(deltas.select(*LATEST_COLUMNS))
+    else:
+        recent = None
+    if base is None and recent is None:
+        return spark.createDataFrame([], DELTA_SCHEMA).select(*LATEST_COLUMNS)
+    if base is None:
+        return recent
+    if recent is None:
+        return base
+    recent = recent.persist()
+    keys = recent.select(*KEY)
+    if recent.count() <= BROADCAST_RECENT_ROWS:
+        keys = F.broadcast(keys)
+    untouched = base.join(keys, KEY, "left_anti")
+    touched = base.join(keys, KEY, "left_semi")
+    return untouched.unionByName(latest_per_key(touched.unionByName(recent)))
+
+
+def compact_latest(spark: SparkSession, table: str, upto: int) -> None:
+    """Fold every merge up to batch ``upto`` into a new snapshot version.
+
+    Earlier snapshots and merged batches stay where they are; readers use
+    the newest snapshot, so removing old versions is left to the operator.
+    """
+    folded = latest_table(spark, table, upto).withColumn("upto", F.lit(upto).cast("long"))
+    folded = folded.checkpoint(eager=True)
+    write_batch_partitions(folded, f"{table}/snapshots", ("upto",))
 
 
 def start_latest_upsert(
@@ -210,24 +255,22 @@ def start_latest_upsert(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_every: int = 4,
 ) -> StreamingQuery:
-    """Maintain ``base/latest``: the current reading per zone and hour, merged per micro-batch."""
+    """Maintain ``base/latest``: the current reading per zone and hour, merged per micro-batch.
+
+    Every ``compact_every`` micro-batches the merges are folded into a new snapshot.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, f"{base}/latest")
+        merge_latest(batch.sparkSession, batch, f"{base}/latest", batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_latest(batch.sparkSession, f"{base}/latest", batch_id)
 
     writer = arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each)
     return _start(writer, f"{base}/_checkpoints/latest", available_now, interval)
 
 
-def latest_table(spark: SparkSession, table: str) -> DataFrame:
-    """The latest-reading table in its published columns."""
-    current = read_partitioned(spark, table, LATEST_SCHEMA)
-    if current is None:
-        return spark.createDataFrame([], LATEST_SCHEMA).select(*LATEST_COLUMNS)
-    return current.select(*LATEST_COLUMNS)
-
-
 # --------------------------------------------------------------------------
 # Hourly means of on-time rows, each hour emitted once closed
 #

@@ -60,12 +60,17 @@ def test_latest_merge_ignores_order_and_repeats(spark, raw):
     b = tempfile.mkdtemp() + "/latest"
     late_first = raw.filter(F.col("ingested_at") >= dt.datetime(2021, 1, 10, tzinfo=UTC))
     early = raw.filter(F.col("ingested_at") < dt.datetime(2021, 1, 10, tzinfo=UTC))
-    jobs.merge_latest(spark, raw, a)
-    for part in (late_first, early, late_first):
-        jobs.merge_latest(spark, part, b)
+    jobs.merge_latest(spark, raw, a, 0)
+    for batch, part in enumerate((late_first, early, late_first)):
+        jobs.merge_latest(spark, part, b, batch)
+        if batch == 0:
+            jobs.compact_latest(spark, b, 0)
+    jobs.merge_latest(spark, early, b, 1)  # a batch merged again
     expected = spark_rows(latest_per_key(keyed_deliveries(raw)))
     assert_same_rows(spark_rows(jobs.latest_table(spark, a)), expected)
     assert_same_rows(spark_rows(jobs.latest_table(spark, b)), expected)
+    jobs.compact_latest(spark, b, 2)
+    assert_same_rows(spark_rows(jobs.latest_table(spark, b)), expected)
     restated = [r for r in jobs.latest_table(spark, b).collect() if r.zone_id == "IT-Z1" and r.ts.hour == 0]
     assert [r.carbon_intensity for r in restated] == [120.0]
 
