@@ -3,7 +3,8 @@ their mean intensity and carbon-free share.
 
 The country features are one mean per country of a fixed 30-name list, so
 a year's clustering input never exceeds 30 rows whatever the data volume;
-computing those means is the distributed part and reads all readings.
+computing those means is the distributed part and reads every reading of
+the years asked for.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ FIXED_K = 5
 
 
 def _cohort_means(spark: SparkSession, tables_dir: str, year: int = COHORT_YEAR) -> DataFrame:
-    return stats.cohort_means(readings(spark, tables_dir), COHORT_COUNTRIES, year)
+    return stats.cohort_means(readings(spark, tables_dir, years=[year]), COHORT_COUNTRIES, year)
 
 
 def _cohort_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +38,8 @@ def cluster_countries_2024(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_countries_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country clustering run separately for each year 2021 to 2024."""
     means = (
-        readings(spark, tables_dir)
-        .filter(F.col("country").isin(list(COHORT_COUNTRIES)) & F.col("year").isin(list(CLUSTER_YEARS)))
+        readings(spark, tables_dir, years=CLUSTER_YEARS)
+        .filter(F.col("country").isin(list(COHORT_COUNTRIES)))
         .groupBy("year", "country")
         .agg(F.avg("carbon_intensity").alias("mean_carbon_intensity"))
         .filter(F.col("mean_carbon_intensity").isNotNull())

@@ -6,10 +6,14 @@ Every report takes a folder holding the tables as one Parquet file each
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators.clean import prepare
 from gridlens.operators.quality import require_schema
+from gridlens.schemas import RAW_TIME
 from gridlens.sources.files import load_table
 
 
@@ -28,10 +32,23 @@ def countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "grid_countries")
 
 
-def readings(spark: SparkSession, tables_dir: str, drop_invalid: bool = False) -> DataFrame:
+def readings(
+    spark: SparkSession, tables_dir: str, drop_invalid: bool = False, years: Sequence[int] | None = None
+) -> DataFrame:
     """The cleaned readings table, as a lazy plan over the raw table.
 
     The raw table's schema is checked first; a missing or mistyped column
-    stops the job before anything runs.
+    stops the job before anything runs. With ``years`` only readings of
+    those UTC years are kept. Both accepted ways of writing the time start
+    with the year, so the raw rows are first narrowed by a prefix of the
+    time text, a filter the Parquet scan can use to skip data; rows of
+    other years never share a reading's identity, so cleaning is unchanged.
     """
-    return prepare(require_schema(raw_readings(spark, tables_dir)), drop_invalid=drop_invalid)
+    raw = require_schema(raw_readings(spark, tables_dir))
+    if years is not None:
+        prefix = F.lit(False)
+        for y in years:
+            prefix = prefix | F.col(RAW_TIME).startswith(f"{int(y):04d}-")
+        raw = raw.filter(prefix)
+    cleaned = prepare(raw, drop_invalid=drop_invalid)
+    return cleaned if years is None else cleaned.filter(F.col("year").isin([int(y) for y in years]))

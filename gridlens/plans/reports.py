@@ -48,12 +48,12 @@ def daily_country_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_means_2024(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clustering input: each listed country's mean 2024 carbon intensity."""
-    return stats.cohort_means(readings(spark, tables_dir), COHORT_COUNTRIES, COHORT_YEAR)
+    return stats.cohort_means(readings(spark, tables_dir, years=[COHORT_YEAR]), COHORT_COUNTRIES, COHORT_YEAR)
 
 
 def cohort_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each of the 30 listed countries: 2024 readings, non-null values, usable."""
-    return stats.cohort_coverage(readings(spark, tables_dir), COHORT_COUNTRIES, COHORT_YEAR)
+    return stats.cohort_coverage(readings(spark, tables_dir, years=[COHORT_YEAR]), COHORT_COUNTRIES, COHORT_YEAR)
 
 
 def continent_annual_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
