@@ -197,8 +197,11 @@ def elbow(costs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
 def nearest_centroid(value: Column, centroids: Sequence[float]) -> tuple[Column, Column]:
     """Cluster number (lower on ties) and distance of ``value`` to the nearest of ``centroids``.
 
-    ``centroids`` are the fitted model's parameters, ordered by cluster number.
+    ``centroids`` are the fitted model's parameters, ordered by cluster number;
+    without any, both are null.
     """
+    if not centroids:
+        return F.lit(None).cast("int"), F.lit(None).cast("double")
     dist = F.array(*[F.abs(value - F.lit(float(c))) for c in centroids])
     nearest = F.array_min(dist)
     cluster = (F.array_position(dist, nearest) - 1).cast("int")

@@ -115,10 +115,15 @@ def cluster_zones_profile(spark: SparkSession, tables_dir: str, ks: range = rang
         .agg(F.avg("carbon_intensity").alias("mean_carbon_intensity"), F.avg("cfe").alias("mean_cfe"))
         .filter(F.col("mean_carbon_intensity").isNotNull() & F.col("mean_cfe").isNotNull())
     )
+    named = zones(spark, tables_dir).select("zone_id", "country")
+    columns = ["zone_id", "country", "mean_carbon_intensity", "mean_cfe"]
+    if profile.isEmpty():
+        return profile.join(named, "zone_id", "left").select(
+            *columns, *[F.lit(None).cast(t).alias(c) for c, t in (("cluster", "int"), ("k", "int"), ("silhouette", "double"))]
+        )
     feats = cluster.scale_features(cluster.assemble_features(profile, ["mean_carbon_intensity", "mean_cfe"]))
     results, models = cluster.kmeans_sweep(feats, "zone_id", features="scaled", ks=ks)
     scored = [r for r in results if r[1] is not None]
-    named = zones(spark, tables_dir).select("zone_id", "country")
     if not scored:
         labelled = profile.withColumn("cluster", F.lit(0))
         k, score = 1, None
@@ -129,10 +134,7 @@ def cluster_zones_profile(spark: SparkSession, tables_dir: str, ks: range = rang
     return (
         labelled.join(named, "zone_id", "left")
         .select(
-            "zone_id",
-            "country",
-            "mean_carbon_intensity",
-            "mean_cfe",
+            *columns,
             F.col("cluster").cast("int").alias("cluster"),
             F.lit(k).cast("int").alias("k"),
             F.lit(score).cast("double").alias("silhouette"),

@@ -23,6 +23,8 @@ DAILY_DAYS = 3
 def _last_days(raw: DataFrame, days: int) -> tuple[dt.date, list[dt.date]]:
     """The backfill cut-off and the ingestion days after it (at most ``days`` of them)."""
     newest = raw.agg(F.max(incremental.ingest_day()).alias("d")).first().d
+    if newest is None:
+        return dt.date(1970, 1, 1), []
     cutoff = newest - dt.timedelta(days=days)
     later = sorted(
         r.day

@@ -101,6 +101,8 @@ def backfill(spark: SparkSession, raw: DataFrame, until: dt.date, base: str) ->
 def annual_stats_from_state(spark: SparkSession, base: str) -> DataFrame:
     """Yearly mean, minimum and maximum per (country, year) from all stored partial states."""
     state = read_partitioned(spark, f"{base}/state", STATE_SCHEMA)
+    if state is None:
+        state = spark.createDataFrame([], STATE_SCHEMA)
     folded = state.groupBy("country", "year").agg(
         *[
             agg
