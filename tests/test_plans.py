@@ -64,3 +64,17 @@ def test_exact_quantiles_match_numpy(spark, rows):
         assert r.n == len(values) and r.min == values.min() and r.max == values.max()
         assert np.allclose([r.p25, r.p50, r.p75], expected, rtol=1e-12, atol=1e-12)
         assert r.min <= r.p25 <= r.p50 <= r.p75 <= r.max
+
+
+def test_cleaning_ignores_repeated_deliveries_and_partitioning(spark, odd_dir):
+    from conftest import assert_same_rows, spark_rows
+    from gridlens.operators.clean import prepare
+    from gridlens.operators.stats import annual_stats, hourly_summary
+
+    raw = spark.read.parquet(f"{odd_dir}/grid_hourly.parquet")
+    once = prepare(raw)
+    assert_same_rows(spark_rows(prepare(raw.unionByName(raw.sample(fraction=0.3, seed=3)))), spark_rows(once))
+    for parts in (1, 17):
+        again = prepare(raw.repartition(parts))
+        assert_same_rows(spark_rows(annual_stats(again)), spark_rows(annual_stats(once)))
+        assert_same_rows(spark_rows(hourly_summary(again)), spark_rows(hourly_summary(once)))
