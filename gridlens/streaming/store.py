@@ -86,11 +86,6 @@ def clean_arrivals(raw: DataFrame) -> DataFrame:
 BROADCAST_BATCH_ROWS = 2_000_000
 
 
-def touched_months(df: DataFrame) -> list[tuple[int, int]]:
-    """The (year, month) pairs a batch holds rows for: at most one per calendar month."""
-    return [(r.year, r.month) for r in df.select("year", "month").distinct().collect()]
-
-
 def in_months(months: list[tuple[int, int]]):
     """True for rows of the listed (year, month) partitions."""
     return (F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months])
@@ -99,7 +94,7 @@ def in_months(months: list[tuple[int, int]]):
 def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: int) -> DataFrame:
     """Cleaned arrivals of ``batch`` whose identity is not stored by an earlier batch.
 
-    Only the (year, month) partitions the arrivals touch are read. When the
+    Only the (year, month) partitions and days the arrivals touch are read. When the
     batch is small enough (checked by counting it) it is broadcast: the
     history is scanned once, without a shuffle, to find which arriving
     identities it already holds, and those are removed. Rows the same batch
@@ -109,11 +104,17 @@ def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: in
     stored = read_partitioned(spark, store, STORE_SCHEMA)
     if stored is None:
         return arrivals
-    months = touched_months(arrivals)
-    if not months:
+    touched = [(r.year, r.month, r.day) for r in arrivals.select("year", "month", "day").distinct().collect()]
+    if not touched:
         return arrivals
+    months = sorted({(y, m) for y, m, _ in touched})
+    days = sorted({d for _, _, d in touched})
     keys = ("year", "month", *IDENTITY)
-    history = stored.filter(in_months(months) & (F.col("batch") < batch)).select(*keys)
+    # Months prune partitions; days let the scan skip row groups, which are
+    # written in time order.
+    history = (
+        stored.filter(in_months(months) & (F.col("batch") < batch) & F.col("day").isin(days)).select(*keys)
+    )
     arriving = arrivals.select(*keys)
     if arrivals.count() <= BROADCAST_BATCH_ROWS:
         known = history.join(F.broadcast(arriving), [history[c].eqNullSafe(arriving[c]) for c in keys], "left_semi")
@@ -137,7 +138,7 @@ def merge_batch(
     arrivals = clean_arrivals(raw_batch).persist()
     fresh = new_readings(spark, arrivals, store, batch).withColumn("batch", F.lit(batch).cast("long"))
     fresh = fresh.select(*STORE_SCHEMA.fieldNames()).persist()
-    write_batch_partitions(fresh, store, ("year", "month", "batch"))
+    write_batch_partitions(fresh.sortWithinPartitions("year", "month", "ts"), store, ("year", "month", "batch"))
     arrivals.unpersist()
     return fresh
 
