@@ -228,9 +228,8 @@ def latest_table(spark: SparkSession, table: str, upto: int | None = None) -> Da
         return recent
     if recent is None:
         return base
-    recent = recent.persist()
     keys = recent.select(*KEY)
-    if recent.count() <= BROADCAST_RECENT_ROWS:
+    if keys.count() <= BROADCAST_RECENT_ROWS:
         keys = F.broadcast(keys)
     untouched = base.join(keys, KEY, "left_anti")
     touched = base.join(keys, KEY, "left_semi")
