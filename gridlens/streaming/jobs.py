@@ -105,20 +105,49 @@ def monthly_partials(fresh: DataFrame, batch: int) -> DataFrame:
     )
 
 
-def monthly_means_from_partials(partials: DataFrame) -> DataFrame:
-    """Monthly means from the partial sums of all batches."""
-    folded = partials.groupBy("country", "year", "month").agg(
-        F.sum("n_carbon_intensity").alias("n_ci"),
-        F.sum("sum_carbon_intensity").alias("s_ci"),
-        F.sum("n_cfe").alias("n_cfe"),
-        F.sum("sum_cfe").alias("s_cfe"),
-    )
-    return folded.select(
+SUMS_SNAPSHOT_SCHEMA = T.StructType([*PARTIALS_SCHEMA.fields[:-1], T.StructField("upto", T.LongType(), True)])
+SUM_COLUMNS = ("n_carbon_intensity", "sum_carbon_intensity", "n_cfe", "sum_cfe")
+
+
+def _fold(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("country", "year", "month").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+
+
+def monthly_sums(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame:
+    """Monthly sums and counts of all batches up to ``upto``: the newest snapshot plus later partials."""
+    snap, parts = None, []
+    snapshots = read_partitioned(spark, f"{base}/monthly_snapshots", SUMS_SNAPSHOT_SCHEMA)
+    if snapshots is not None:
+        versions = snapshots.select("upto").distinct()
+        if upto is not None:
+            versions = versions.filter(F.col("upto") <= upto)
+        snap = versions.agg(F.max("upto")).first()[0]
+        parts = [] if snap is None else [snapshots.filter(F.col("upto") == snap).drop("upto")]
+    partials = read_partitioned(spark, f"{base}/monthly_partials", PARTIALS_SCHEMA)
+    if partials is not None:
+        if snap is not None:
+            partials = partials.filter(F.col("batch") > snap)
+        if upto is not None:
+            partials = partials.filter(F.col("batch") <= upto)
+        parts.append(partials.drop("batch"))
+    if not parts:
+        return spark.createDataFrame([], PARTIALS_SCHEMA).drop("batch")
+    sums = parts[0]
+    for more in parts[1:]:
+        sums = sums.unionByName(more)
+    return _fold(sums)
+
+
+def monthly_means_from_sums(sums: DataFrame) -> DataFrame:
+    """Monthly means from folded sums and counts; a month without values has a null mean."""
+    return sums.select(
         "country",
         "year",
         "month",
-        F.when(F.col("n_ci") > 0, F.col("s_ci") / F.col("n_ci")).alias("carbon_intensity"),
-        F.when(F.col("n_cfe") > 0, F.col("s_cfe") / F.col("n_cfe")).alias("cfe"),
+        F.when(F.col("n_carbon_intensity") > 0, F.col("sum_carbon_intensity") / F.col("n_carbon_intensity")).alias(
+            "carbon_intensity"
+        ),
+        F.when(F.col("n_cfe") > 0, F.col("sum_cfe") / F.col("n_cfe")).alias("cfe"),
     )
 
 
@@ -129,12 +158,15 @@ def start_monthly_means(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    compact_every: int = 4,
 ) -> StreamingQuery:
     """Keep ``base/monthly_means`` current as rows arrive; late rows update their own month.
 
     Each batch stores its new readings, adds its monthly sums to
     ``base/monthly_partials`` under its batch number, and rewrites the
-    small result table from the partial sums.
+    small result table. Every ``compact_every`` batches the sums so far are
+    folded into a snapshot, so the result is refolded from the snapshot and
+    the few partial sums after it.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -142,8 +174,12 @@ def start_monthly_means(
         fresh = merge_batch(session, batch, batch_id, f"{base}/readings", f"{base}/quarantine")
         write_batch_partitions(monthly_partials(fresh, batch_id), f"{base}/monthly_partials", ("batch",))
         fresh.unpersist()
-        partials = read_partitioned(session, f"{base}/monthly_partials", PARTIALS_SCHEMA)
-        monthly_means_from_partials(partials).write.mode("overwrite").parquet(f"{base}/monthly_means")
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            snapshot = monthly_sums(session, base, batch_id).withColumn("upto", F.lit(batch_id).cast("long"))
+            write_batch_partitions(snapshot, f"{base}/monthly_snapshots", ("upto",))
+        monthly_means_from_sums(monthly_sums(session, base, batch_id)).write.mode("overwrite").parquet(
+            f"{base}/monthly_means"
+        )
 
     writer = arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each)
     return _start(writer, f"{base}/_checkpoints/monthly", available_now, interval)

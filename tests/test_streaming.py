@@ -100,7 +100,7 @@ def test_stream_restarts_without_losing_or_repeating_rows(spark, raw):
     jobs.start_monthly_means(spark, landing, f"{base}/out").awaitTermination()
     _land(spark, rest, landing)
     _land(spark, first, landing)  # the same rows delivered again
-    jobs.start_monthly_means(spark, landing, f"{base}/out").awaitTermination()
+    jobs.start_monthly_means(spark, landing, f"{base}/out", max_files_per_trigger=1, compact_every=1).awaitTermination()
     assert_same_rows(spark_rows(jobs.ingested_readings(spark, f"{base}/out")), spark_rows(prepare(raw)))
     assert_same_rows(spark_rows(jobs.current_monthly_means(spark, f"{base}/out")), spark_rows(monthly_means(prepare(raw))))
     quarantined = spark.read.parquet(f"{base}/out/quarantine").select("reason").collect()
