@@ -21,6 +21,7 @@ from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_
 from gridlens.schemas import RAW_INGESTED_AT, SOURCE_SCHEMA
 from gridlens.streaming.store import (
     STORE_SCHEMA,
+    in_months,
     merge_batch,
     read_partitioned,
     stored_readings,
@@ -406,10 +407,13 @@ def hourly_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, base: st
     """One micro-batch: late rows aside, new on-time rows stored, clock moved, closed hours appended."""
     on_time, late = split_on_time(raw_batch, late_after_seconds)
     write_batch_partitions(late.withColumn("batch", F.lit(batch).cast("long")), f"{base}/late", ("batch",))
-    merge_batch(spark, on_time, batch, f"{base}/on_time").unpersist()
+    fresh = merge_batch(spark, on_time, batch, f"{base}/on_time")
     seen = raw_batch.agg(F.max(F.unix_micros(F.col(RAW_INGESTED_AT)))).first()[0]
     progress = read_partitioned(spark, f"{base}/progress", PROGRESS_SCHEMA)
     earlier = None if progress is None else progress.filter(F.col("batch") < batch).agg(F.max("clock_us")).first()[0]
+    if earlier is not None:
+        _correct_closed_hours(spark, fresh, base, batch, earlier - (3600 + late_after_seconds) * MICROS)
+    fresh.unpersist()
     known = [v for v in (seen, earlier) if v is not None]
     if not known:
         return
@@ -420,6 +424,24 @@ def hourly_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, base: st
     )
 
 
+def _correct_closed_hours(spark: SparkSession, fresh: DataFrame, base: str, batch: int, closed_up_to_us: int) -> None:
+    """Emit again the hours already closed that received on-time rows in this batch.
+
+    Files can land out of ingestion order, so an on-time row may arrive
+    after its hour was emitted. Such hours are recomputed from all their
+    stored rows and written as corrections under the batch number.
+    """
+    reopened = fresh.filter(_hour_start_us() <= F.lit(closed_up_to_us)).select("country", "ts", "year", "month")
+    reopened = reopened.distinct().persist()
+    if not reopened.isEmpty():
+        months = [(r.year, r.month) for r in reopened.select("year", "month").distinct().collect()]
+        stored = read_partitioned(spark, f"{base}/on_time", STORE_SCHEMA).filter(in_months(months))
+        rows = stored.join(F.broadcast(reopened.select("country", "ts")), ["country", "ts"], "left_semi")
+        corrected = hourly_means(rows).withColumn("batch", F.lit(batch).cast("long"))
+        write_batch_partitions(corrected, f"{base}/hourly_corrections", ("batch",))
+    reopened.unpersist()
+
+
 def start_hourly_on_time(
     spark: SparkSession,
     landing: str,
@@ -458,11 +480,18 @@ def close_open_hours(spark: SparkSession, base: str, late_after_seconds: int = L
 
 
 def hourly_result(spark: SparkSession, base: str) -> DataFrame:
-    """Every hour emitted so far."""
+    """Every hour emitted so far, in its newest version when an hour was corrected."""
     emitted = read_partitioned(spark, f"{base}/hourly", HOURLY_SCHEMA)
     if emitted is None:
         return spark.createDataFrame([], HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
-    return emitted.select(*HOURLY_COLUMNS)
+    corrections = read_partitioned(spark, f"{base}/hourly_corrections", HOURLY_SCHEMA)
+    if corrections is None:
+        return emitted.select(*HOURLY_COLUMNS)
+    versions = emitted.unionByName(corrections)
+    newest = F.max_by(F.struct("carbon_intensity", "cfe", "rows"), "batch").alias("_v")
+    return versions.groupBy("country", "ts").agg(newest).select(
+        "country", "ts", "_v.carbon_intensity", "_v.cfe", "_v.rows"
+    )
 
 
 def late_rows(spark: SparkSession, base: str) -> DataFrame:

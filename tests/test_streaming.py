@@ -129,3 +129,22 @@ def test_hourly_stream_closes_hours_on_the_ingestion_clock(spark, raw):
     }
     late = {(r.Country, r.Datetime__UTC_) for r in jobs.late_rows(spark, f"{base}/out").collect()}
     assert late == {("Italy", "2021-01-01 00:00:00"), ("Sweden", "2021-01-01 05:00:00")}
+
+
+def test_hourly_stream_corrects_hours_when_files_land_out_of_order(spark, raw):
+    base = tempfile.mkdtemp()
+    landing = f"{base}/landing"
+    at = F.col("ingested_at")
+    early = raw.filter(at < dt.datetime(2021, 1, 1, 2, 30, tzinfo=UTC))
+    held_back = raw.filter((at >= dt.datetime(2021, 1, 1, 2, 30, tzinfo=UTC)) & (at < dt.datetime(2021, 1, 10, tzinfo=UTC)))
+    later = raw.filter(at >= dt.datetime(2021, 1, 10, tzinfo=UTC))
+    for group in (early, later, held_back):  # the middle file lands last
+        _land(spark, group, landing)
+        jobs.start_hourly_on_time(spark, landing, f"{base}/out").awaitTermination()
+    jobs.close_open_hours(spark, f"{base}/out")
+    result = {(r.country, r.ts): (r.carbon_intensity, r.rows) for r in jobs.hourly_result(spark, f"{base}/out").collect()}
+    assert result == {
+        ("Italy", dt.datetime(2021, 1, 1, 0)): (100.0, 1),
+        ("Italy", dt.datetime(2021, 1, 1, 1)): (None, 1),
+        ("Sweden", dt.datetime(2021, 3, 1, 0)): (5.0, 1),
+    }
