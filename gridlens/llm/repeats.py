@@ -29,7 +29,7 @@ from gridlens.llm.blocks import Blocks, ranges, rows_of, stored, unpack
 
 LENGTH = 200
 GRAM = 32
-RANGE_BYTES = 48_000_000
+RANGE_BYTES = 16_000_000
 NOWHERE, SETTLED, ASKS, OFFERS = 0, 1, 2, 4
 _TOP = np.uint64(2**64 - 1)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
