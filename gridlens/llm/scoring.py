@@ -71,28 +71,33 @@ def _ask(parts: int):
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Corpus counts for every block's keys of one range; ``seen`` and ``distinct`` tell of all its words."""
+    """Corpus counts for every block's keys of one range; ``seen`` and ``distinct`` tell of all its words.
+
+    ``counted`` leaves the documents held back out, ``every`` has them too.
+    """
     keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
-    every, place = np.unique(np.concatenate(keys), return_inverse=True)
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    said = {name: np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table[name]]) for name in ("counted", "held_back")}
+    counted, back = (np.bincount(place, x, len(distinct)).astype(np.int64) for x in said.values())
+    every = counted + back
+    wide = bool(every.max(initial=0) >= 1 << 32)
     ends = np.cumsum([len(k) for k in keys])[:-1]
-    told, total = [], []
-    for name in ("counted", "held_back"):
-        said = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table[name]])
-        total.append(np.bincount(place, said, len(every)).astype(np.int64))
-        told.append(pa.array([x.tobytes() for x in np.split(total[-1][place], ends)], pa.binary()))
+    told = lambda x: pa.array([part.tobytes() for part in np.split(x.astype(np.uint64 if wide else np.uint32)[place], ends)], pa.binary())
     n = len(table)
     # The sums stand in one row only, so they can be added over the ranges.
     once = lambda x: pa.array([int(x)] + [0] * (n - 1), pa.int64())
     return pa.table(
-        {"block": table["block"], "part": table["part"], "pair": table["pair"], "counted": told[0], "held_back": told[1],
-         "seen": once(total[0].sum()), "seen_back": once(total[1].sum()), "distinct": once(((total[0] + total[1]) > 0).sum())}
+        {"block": table["block"], "part": table["part"], "pair": table["pair"], "wide": pa.array([wide] * n), "counted": told(counted), "every": told(every),
+         "seen": once(counted.sum()), "seen_every": once(every.sum()), "distinct": once((every > 0).sum())}
     )
 
 
-def _looked_up(row: dict, tokens: Tokens) -> dict[tuple[bool, str], np.ndarray]:
-    """The answers for a block's words and pairs, in the order of its keys."""
+def _looked_up(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Corpus counts of a block's words and pairs, in the order of its keys."""
     told = sorted(row["answers"].as_py(), key=lambda x: x["part"])
-    return {(pair, name): np.frombuffer(b"".join(x[name] for x in told if x["pair"] == pair), np.int64) for pair in (False, True) for name in ("counted", "held_back")}
+    read = lambda x: np.frombuffer(x["told"], np.uint64 if x["wide"] else np.uint32).astype(np.int64)
+    words, pairs = (np.concatenate([read(x) for x in told if x["pair"] == pair]) for pair in (False, True))
+    return words, pairs
 
 
 def _estimates(t: Tokens, word: np.ndarray, pair: np.ndarray, begins: int, seen: int):
@@ -137,32 +142,30 @@ def score(docs: DataFrame, learn_from: Column, hold_back: Column, id_col: str =
     with Blocks(docs, id_col, text_col, mark) as blocks:
         size = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
         asked = blocks.table.mapInArrow(_ask(max(1, -(-size // (4 * RANGE_KEYS)))), "part int, pair boolean, block long, keys binary, counted binary, held_back binary")
-        told = stored(asked.groupBy("part", "pair").applyInArrow(_answer, "block long, part int, pair boolean, counted binary, held_back binary, seen long, seen_back long, distinct long"))
-        seen, back, distinct = (told.where("not pair").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "seen_back", "distinct")])).first()
+        told = stored(asked.groupBy("part", "pair").applyInArrow(_answer, "block long, part int, pair boolean, wide boolean, counted binary, every binary, seen long, seen_every long, distinct long"))
+        seen, train, distinct = (told.where("not pair").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "seen_every", "distinct")])).first()
         marks = blocks.table.select(F.explode("marks").alias("mark")).groupBy("mark").count().collect()
         begins = {r.mark: r["count"] for r in marks}
-        full = blocks.with_answers(told.select("block", "part", "pair", "counted", "held_back"))
+        full = lambda name: blocks.with_answers(told.select("block", "part", "pair", "wide", F.col(name).alias("told")))
 
         def held_back_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in rows_of(batch):
                     t = Tokens(row)
-                    known = _looked_up(row, t)
-                    bucket, pair, word = _estimates(t, known[False, "counted"], known[True, "counted"], begins.get(COUNTED, 0), seen)
+                    bucket, pair, word = _estimates(t, *_looked_up(row), begins.get(COUNTED, 0), seen)
                     cell = ((bucket * LEVELS + _level(pair)) * LEVELS + _level(word))[t.marks[t.doc] == HELD_BACK]
                     cells, n = np.unique(cell, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-        cells = full.mapInArrow(held_back_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
+        cells = full("counted").mapInArrow(held_back_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
         weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64), 1 / (distinct + 1))
-        train, started = seen + back, begins.get(COUNTED, 0) + begins.get(HELD_BACK, 0)
+        started = begins.get(COUNTED, 0) + begins.get(HELD_BACK, 0)
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in rows_of(batch):
                     t = Tokens(row)
-                    known = _looked_up(row, t)
-                    words, pairs = (known[p, "counted"] + known[p, "held_back"] for p in (False, True))
+                    words, pairs = _looked_up(row)
                     bucket, pair, word = _estimates(t, words, pairs, started, train)
                     w = weights[:, bucket]
                     mixed = w[0] * pair + w[1] * word + w[2] / (distinct + 1)
@@ -175,7 +178,7 @@ def score(docs: DataFrame, learn_from: Column, hold_back: Column, id_col: str =
                         [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                     )
 
-        return stored(full.mapInArrow(scores, shape))
+        return stored(full("every").mapInArrow(scores, shape))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
