@@ -182,9 +182,9 @@ def quantiles_linear(df: DataFrame, keys: Sequence[str], col: str, probs: Sequen
     No group has to fit in one task:
 
     1. rows are counted per (group, value), so repeated values cost one row;
-    2. the counts are range-partitioned by (group, value), which splits a
-       large group over many partitions in value order;
-    3. each (group, partition) block gets running counts in its own window
+    2. every group's range of values is cut into blocks of equal width, a
+       pure function of the value, so a large group spans many tasks;
+    3. each block gets running counts in its own window
        task, and the small table of block totals gives each block's offset;
     4. only the values next to each wanted position, and the extremes, are kept.
     """
@@ -196,7 +196,10 @@ def quantiles_linear(df: DataFrame, keys: Sequence[str], col: str, probs: Sequen
         .groupBy(*keys, F.col(col).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    blocks = counted.repartitionByRange(parts, *keys, "_v").withColumn("_pid", F.spark_partition_id())
+    ends = counted.groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    same = [counted[k].eqNullSafe(ends[k]) for k in keys]
+    step = F.floor((F.col("_v") - F.col("_min")) / F.nullif(F.col("_max") - F.col("_min"), F.lit(0)) * parts)
+    blocks = counted.join(ends, same).select(*[counted[k] for k in keys], "_v", "_c", F.coalesce(step, F.lit(0)).alias("_pid"))
     block = Window.partitionBy(*keys, "_pid")
     running = blocks.select(
         *keys,

@@ -373,7 +373,12 @@ def _hours_between(stored: DataFrame, lo_us: int | None, hi_us: int | None) -> D
 
 
 def emit_hours(
-    spark: SparkSession, base: str, batch: int, clock_us: int | None, late_after_seconds: int = LATE_AFTER_SECONDS
+    spark: SparkSession,
+    base: str,
+    batch: int,
+    clock_us: int | None,
+    late_after_seconds: int = LATE_AFTER_SECONDS,
+    folder: str = "hourly",
 ) -> None:
     """Append the hours whose closing time falls after the previous clock and at or before ``clock_us``.
 
@@ -399,7 +404,7 @@ def emit_hours(
     if hi is not None:
         stored = stored.filter(month_index <= _month_index(hi))
     closed = hourly_means(_hours_between(stored, lo, hi)).withColumn("batch", F.lit(batch).cast("long"))
-    write_batch_partitions(closed, f"{base}/hourly", ("batch",))
+    write_batch_partitions(closed, f"{base}/{folder}", ("batch",))
 
 
 def hourly_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, base: str,
@@ -467,28 +472,23 @@ def close_open_hours(spark: SparkSession, base: str, late_after_seconds: int = L
     """At the end of the input, append every hour the clock has not closed yet.
 
     The stream closes an hour only once later arrivals move the clock past
-    it; when no more data will come, the remaining hours are final too.
+    it; when no more data will come, the remaining hours are final too. They
+    are kept apart from the stream's own, whose batches go on counting: if
+    data comes after all, the stream emits those hours anew and its versions win.
     """
     progress = read_partitioned(spark, f"{base}/progress", PROGRESS_SCHEMA)
-    last = -1 if progress is None else (progress.agg(F.max("batch")).first()[0] or -1)
-    emit_hours(spark, base, last + 1, None, late_after_seconds)
-    if progress is not None:
-        clock = progress.agg(F.max("clock_us")).first()[0]
-        write_batch_partitions(
-            spark.createDataFrame([(clock, last + 1)], PROGRESS_SCHEMA), f"{base}/progress", ("batch",)
-        )
+    last = None if progress is None else progress.agg(F.max("batch")).first()[0]
+    emit_hours(spark, base, 0 if last is None else last + 1, None, late_after_seconds, "hourly_at_end")
 
 
 def hourly_result(spark: SparkSession, base: str) -> DataFrame:
     """Every hour emitted so far, in its newest version when an hour was corrected."""
-    emitted = read_partitioned(spark, f"{base}/hourly", HOURLY_SCHEMA)
-    if emitted is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
-    corrections = read_partitioned(spark, f"{base}/hourly_corrections", HOURLY_SCHEMA)
-    if corrections is None:
-        return emitted.select(*HOURLY_COLUMNS)
-    versions = emitted.unionByName(corrections)
-    newest = F.max_by(F.struct("carbon_intensity", "cfe", "rows"), "batch").alias("_v")
+    versions = spark.createDataFrame([], HOURLY_SCHEMA).withColumn("_order", F.lit(0))
+    for order, folder in enumerate(("hourly_at_end", "hourly", "hourly_corrections")):
+        some = read_partitioned(spark, f"{base}/{folder}", HOURLY_SCHEMA)
+        if some is not None:
+            versions = versions.unionByName(some.withColumn("_order", F.lit(order)))
+    newest = F.max_by(F.struct("carbon_intensity", "cfe", "rows"), F.struct("batch", "_order")).alias("_v")
     return versions.groupBy("country", "ts").agg(newest).select(
         "country", "ts", "_v.carbon_intensity", "_v.cfe", "_v.rows"
     )

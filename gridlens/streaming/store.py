@@ -47,7 +47,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """A partitioned table with a declared schema, or ``None`` if nothing is stored yet."""
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -92,7 +94,7 @@ def in_months(months: list[tuple[int, int]]):
 
 
 def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: int) -> DataFrame:
-    """Cleaned arrivals of ``batch`` whose identity is not stored by an earlier batch.
+    """Cleaned arrivals of ``batch`` whose identity is not stored by another batch.
 
     Only the (year, month) partitions and days the arrivals touch are read. When the
     batch is small enough (checked by counting it) it is broadcast: the
@@ -113,7 +115,7 @@ def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: in
     # Months prune partitions; days let the scan skip row groups, which are
     # written in time order.
     history = (
-        stored.filter(in_months(months) & (F.col("batch") < batch) & F.col("day").isin(days)).select(*keys)
+        stored.filter(in_months(months) & (F.col("batch") != batch) & F.col("day").isin(days)).select(*keys)
     )
     arriving = arrivals.select(*keys)
     if arrivals.count() <= BROADCAST_BATCH_ROWS:
