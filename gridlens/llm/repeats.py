@@ -9,7 +9,8 @@ surroundings of places with equal bytes have to meet.
 1. Blocks of documents ask which of their places occur again, and which of
    those have equal surroundings elsewhere; those are settled.
 2. Of the rest, one copy of each surrounding goes to the task of its place. There
-   all strings around a place are compared by rolling sums, offset by offset.
+   the suffixes of all surroundings are put in order (``suffixes``), which
+   brings equal strings together.
 3. The blocks take the covered bytes away.
 
 A passage that occurs everywhere is one surrounding for each block and place.
@@ -26,13 +27,15 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.arrays import PAD, mix, unaligned
 from gridlens.llm.blocks import Blocks, ranges, rows_of, stored, unpack
+from gridlens.llm.suffixes import suffix_order
 
 LENGTH = 200
 GRAM = 32
+WORD = 8
 RANGE_BYTES = 16_000_000
+ORDER_ROWS = 8_000
 NOWHERE, SETTLED, ASKS, OFFERS = 0, 1, 2, 4
 _TOP = np.uint64(2**64 - 1)
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _slide(x: np.ndarray, width: int, best: np.ufunc, rest) -> np.ndarray:
@@ -74,7 +77,8 @@ class Places:
             around = mix(around + gram[np.minimum(self.at - self.left + k, self.at + self.right - GRAM)])
         # Equal surroundings in the block are one entry.
         pair = np.empty(len(self.at), [("key", np.uint64), ("around", np.uint64)])
-        pair["key"], pair["around"] = gram[self.at], around
+        # Picked hashes are small ones; mixed, they spread over all ranges.
+        pair["key"], pair["around"] = mix(gram[self.at]), around
         order = np.lexsort((pair["around"], pair["key"]))
         fresh = np.ones(len(order), bool)
         fresh[1:] = pair[order][1:] != pair[order][:-1]
@@ -147,31 +151,70 @@ def _offer(parts: int, length: int):
     return run
 
 
+def _twice(*keys: np.ndarray) -> np.ndarray:
+    """Marks the entries that occur more than once."""
+    order = np.lexsort(keys)
+    equal = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])
+    out = np.zeros(len(order), bool)
+    out[order[1:][equal]] = out[order[:-1][equal]] = True
+    return out
+
+
+def _may_repeat(key: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
+    """Marks the surroundings that share half a string's rest, before or after the place, with another of the same place."""
+    place, half = (length - GRAM) // WORD, (length - GRAM) // (2 * WORD)
+    before, after = key.copy(), key.copy()
+    for k in range(half):
+        before = mix(before + words[:, place - 1 - k])
+        after = mix(after + words[:, place + GRAM // WORD + k])
+    return _twice(before) | _twice(after)
+
+
+def _repeated_starts(words: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of a string around each place that another place has as well; last is -1 if there is none.
+
+    Surroundings are rows of eight-byte words. The suffix order over all words
+    brings strings with equal whole words together; the bytes that stick out on both sides decide.
+    """
+    reach, width, whole = length - GRAM, words.shape[1], length // WORD - 1
+    symbols = np.unique(words, return_inverse=True)[1].ravel()
+    order = suffix_order(symbols)
+    order = order[order % width <= reach // WORD]
+    same = np.arange(len(order) - 1)
+    for k in range(whole):
+        same = same[symbols[order[same] + k] == symbols[order[same + 1] + k]]
+    new = np.ones(len(order), np.int64)
+    new[same + 1] = 0
+    kind = np.cumsum(new) * width + order % width
+    some = _twice(kind)
+    kind, (row, word) = kind[some], np.divmod(order[some], width)
+    low, high = np.full(len(words), reach + 1, np.int16), np.full(len(words), -1, np.int16)
+    for out in range(WORD):
+        start = word * WORD - out
+        fits = np.flatnonzero((start >= 0) & (left[row] >= reach - start) & (right[row] >= start + GRAM))
+        r, w = row[fits], word[fits]
+        rest = words[r, w + whole] << np.uint64(8 * out)
+        if out:
+            rest |= words[r, w - 1] >> np.uint64(64 - 8 * out)
+        found = _twice(rest, kind[fits])
+        np.minimum.at(low, r[found], start[fits][found].astype(np.int16))
+        np.maximum.at(high, r[found], start[fits][found].astype(np.int16))
+    return low, high
+
+
 def _compare(length: int):
     def run(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
         keys, asks, entry = read("keys", np.uint64), read("asks", bool), read("entry", np.int64)
         left, right = np.concatenate([x.reshape(2, -1) for x in read("reach", np.int16)], axis=1)
-        columns = np.hstack([x.reshape(len(k), -1).T for x, k in zip(read("bytes", np.uint8), keys)])
-        key, reach = mix(np.concatenate(keys)), length - GRAM
-        weight = mix(np.arange(1, reach + length + 1, dtype=np.uint64)) | np.uint64(1)
-        term = lambda k: _BYTE[columns[k]] * weight[k]
-        total = key.copy()
-        for k in range(length):
-            total += term(k)
-        low, high = np.full(len(key), reach + 1, np.int16), np.full(len(key), -1, np.int16)
-        for start in range(reach + 1):
-            # The string from here on holds the place; it counts where the document reaches that far.
-            valid = np.flatnonzero((left >= reach - start) & (right >= start + GRAM))
-            value = total[valid]
-            order = np.argsort(value)
-            equal = value[order][1:] == value[order][:-1]
-            twice = np.zeros(len(valid), bool)
-            twice[order[1:][equal]] = twice[order[:-1][equal]] = True
-            found = valid[twice]
-            low[found], high[found] = np.minimum(low[found], start), start
-            if start < reach:
-                total += term(start + length) - term(start)
+        key, words = np.concatenate(keys), np.concatenate(read("bytes", "<u8")).reshape(len(left), -1)
+        low, high = np.full(len(key), length, np.int16), np.full(len(key), -1, np.int16)
+        rows = np.flatnonzero(_may_repeat(key, words, length))
+        rows = rows[np.argsort(key[rows], kind="stable")]
+        # Whole places at a time, so that the suffix order's lists stay small.
+        firsts = np.flatnonzero(key[rows][1:] != key[rows][:-1]) + 1
+        for some in np.split(rows, firsts[np.diff(firsts // ORDER_ROWS, prepend=0) > 0]):
+            low[some], high[some] = _repeated_starts(words[some], left[some], right[some], length)
         ends = np.cumsum([len(k) for k in keys])
         out = {name: [] for name in ("block", "entry", "low", "high")}
         for k, (a, b) in enumerate(zip(np.append(0, ends), ends)):
@@ -229,8 +272,10 @@ def without_repeats(blocks: Blocks, kind: str, length: int = LENGTH, id_col: str
 
     Columns: the id (of type ``kind``), ``n_bytes``, ``removed`` (runs as start from 0 and length), ``kept`` (the other bytes, joined). Strings lie within one
     document and are judged on the texts as given. Null and empty texts keep nothing. Repeated rows are repeats of each other. Read
-    the result before the blocks are closed.
+    the result before the blocks are closed. ``length`` is a multiple of 8, 48 or more.
     """
+    if length % WORD or length < GRAM + 2 * WORD:
+        raise ValueError(f"length must be a multiple of {WORD} from {GRAM + 2 * WORD} on, not {length}")
     size = blocks.table.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + size // RANGE_BYTES
     asked = blocks.table.mapInArrow(_ask(parts, length), "part int, block long, keys binary, around binary, count binary")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridlens.llm import bpe, chat, language, mixing, near_vectors, neighbours, repeats, scoring, similar, toxicity
 from gridlens.llm.blocks import Blocks, stored
 from gridlens.llm.components import components
+from gridlens.llm.suffixes import suffix_order
 
 DOCS = "doc_id long, text string, source string, lang string, id string, block int"
 
@@ -214,3 +215,11 @@ def test_empty_tables(spark):
     assert neighbours.nearest(vectors, vectors).count() == 0
     turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert chat.format_turns(chat.canonical_turns(turns)).count() == 0
+
+
+def test_suffix_order_matches_sorting():
+    draw = np.random.default_rng(8)
+    for size in [0, 1, 2, *draw.integers(3, 60, 500)]:
+        symbols = draw.integers(0, draw.integers(1, 5), size)
+        plain = symbols.tolist()
+        assert suffix_order(symbols).tolist() == sorted(range(size), key=lambda i: plain[i:])
