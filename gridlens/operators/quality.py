@@ -196,8 +196,8 @@ def keyed_deliveries(raw: DataFrame) -> DataFrame:
 LATEST_COLUMNS = ("zone_id", "ts", "country", "carbon_intensity", "cfe", "ingested_at")
 
 
-def latest_per_key(deliveries: DataFrame) -> DataFrame:
-    """One current row per (zone, hour): the delivery with the latest ``ingested_at``.
+def latest_per_key(deliveries: DataFrame, *also: str) -> DataFrame:
+    """One current row per (zone, hour), and per value of the columns ``also``: the delivery with the latest ``ingested_at``.
 
     Among deliveries with the same latest time the choice is fixed by the
     values, so merging the same rows again, in any order, gives the same row.
@@ -210,8 +210,8 @@ def latest_per_key(deliveries: DataFrame) -> DataFrame:
             F.col("cfe"),
         )
     ).alias("_w")
-    return deliveries.groupBy("zone_id", "ts").agg(winner).select(
-        "zone_id", "ts", "_w.country", "_w.carbon_intensity", "_w.cfe", "_w.ingested_at"
+    return deliveries.groupBy("zone_id", "ts", *also).agg(winner).select(
+        "zone_id", "ts", "_w.country", "_w.carbon_intensity", "_w.cfe", "_w.ingested_at", *also
     )
 
 

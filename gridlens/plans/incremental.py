@@ -1,64 +1,28 @@
 """Incremental jobs over the raw table: daily merges of newly ingested rows.
 
-Both jobs load the history up to a few days before the newest arrival as
-one backfill, then merge the remaining days one at a time, and finally
-merge the last day again to show that a repeated day changes nothing.
+Every day of ingestion is a batch of its own. Days not merged yet are loaded
+in one distributed pass, and merging a day again changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlens.operators.quality import LATEST_COLUMNS
 from gridlens.plans.readings import raw_readings
 from gridlens.sources.files import work_dir
 from gridlens.streaming import incremental, jobs
 
-DAILY_DAYS = 3
-
-
-def _last_days(raw: DataFrame, days: int) -> tuple[dt.date, list[dt.date]]:
-    """The backfill cut-off and the ingestion days after it (at most ``days`` of them)."""
-    newest = raw.agg(F.max(incremental.ingest_day()).alias("d")).first().d
-    if newest is None:
-        return dt.date(1970, 1, 1), []
-    cutoff = newest - dt.timedelta(days=days)
-    later = sorted(
-        r.day
-        for r in raw.select(incremental.ingest_day().alias("day"))
-        .filter(F.col("day") > F.lit(cutoff))
-        .distinct()
-        .collect()
-    )
-    return cutoff, later
-
 
 def incremental_annual_stats(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Yearly statistics per country kept from daily merges of new arrivals."""
     base = base or work_dir(spark, "incremental-annual")
-    raw = raw_readings(spark, tables_dir)
-    cutoff, later = _last_days(raw, DAILY_DAYS)
-    incremental.backfill(spark, raw, cutoff, base)
-    for day in later:
-        incremental.apply_day(spark, raw, day, base)
-    if later:
-        incremental.apply_day(spark, raw, later[-1], base)
+    incremental.apply_history(spark, raw_readings(spark, tables_dir), base)
     return incremental.annual_stats_from_state(spark, base)
 
 
 def latest_readings_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The current reading per zone and hour, kept by merging each day's arrivals into a stored table."""
     table = table or work_dir(spark, "latest")
-    raw = raw_readings(spark, tables_dir)
-    cutoff, later = _last_days(raw, DAILY_DAYS)
-    day = incremental.ingest_day()
-    jobs.merge_latest(spark, raw.filter(day <= F.lit(cutoff)), table, incremental.batch_number(cutoff))
-    jobs.compact_latest(spark, table, incremental.batch_number(cutoff))
-    for d in later:
-        jobs.merge_latest(spark, raw.filter(day == F.lit(d)), table, incremental.batch_number(d))
-    if later:
-        jobs.merge_latest(spark, raw.filter(day == F.lit(later[-1])), table, incremental.batch_number(later[-1]))
+    jobs.merge_latest_days(raw_readings(spark, tables_dir), table)
     return jobs.latest_table(spark, table).select(*LATEST_COLUMNS)

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.schemas import RAW_INGESTED_AT
-from gridlens.streaming.store import merge_batch, read_partitioned, write_batch_partitions
+from gridlens.streaming.store import (
+    IDENTITY,
+    STORE_SCHEMA,
+    clean_arrivals,
+    merge_batch,
+    read_partitioned,
+    write_batch_partitions,
+)
 
 STATE_SCHEMA = T.StructType(
     [
@@ -51,6 +58,12 @@ def batch_number(day: dt.date) -> int:
     return int(day.strftime("%Y%m%d"))
 
 
+def day_batch(col: str = RAW_INGESTED_AT):
+    """``batch_number`` of each row's ingestion day; 0 for rows without one."""
+    day = ingest_day(col)
+    return F.coalesce((F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("long"), F.lit(0).cast("long"))
+
+
 def done_days(spark: SparkSession, base: str) -> DataFrame | None:
     return read_partitioned(spark, f"{base}/done", DONE_SCHEMA)
 
@@ -60,8 +73,8 @@ def is_done(spark: SparkSession, base: str, day: dt.date) -> bool:
     return done is not None and done.filter(F.col("day") == F.lit(day)).count() > 0
 
 
-def partial_state(fresh: DataFrame, batch: int) -> DataFrame:
-    """Mergeable yearly state of a batch's new readings."""
+def partial_state(fresh: DataFrame) -> DataFrame:
+    """Mergeable yearly state of each batch's new readings."""
     aggs = []
     for m in ("carbon_intensity", "cfe"):
         aggs += [
@@ -70,12 +83,12 @@ def partial_state(fresh: DataFrame, batch: int) -> DataFrame:
             F.min(m).alias(f"min_{m}"),
             F.max(m).alias(f"max_{m}"),
         ]
-    return fresh.groupBy("country", "year").agg(*aggs).withColumn("batch", F.lit(batch).cast("long"))
+    return fresh.groupBy("country", "year", "batch").agg(*aggs)
 
 
 def _merge(spark: SparkSession, raw_rows: DataFrame, batch: int, days: DataFrame, base: str) -> None:
     fresh = merge_batch(spark, raw_rows, batch, f"{base}/readings")
-    write_batch_partitions(partial_state(fresh, batch), f"{base}/state", ("batch",))
+    write_batch_partitions(partial_state(fresh), f"{base}/state", ("batch",))
     fresh.unpersist()
     # Recorded last: a batch that failed before this point is simply run again.
     write_batch_partitions(days.withColumn("batch", F.lit(batch).cast("long")), f"{base}/done", ("batch",))
@@ -85,17 +98,41 @@ def apply_day(spark: SparkSession, raw: DataFrame, day: dt.date, base: str) -> b
     """Merge the rows ingested on ``day`` (UTC). Returns False when the day was already done."""
     if is_done(spark, base, day):
         return False
-    rows = raw.filter(ingest_day() == F.lit(day))
+    # A range of instants, which reaches the scan.
+    start = (day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY
+    at = F.col(RAW_INGESTED_AT)
+    rows = raw.filter((at >= F.timestamp_micros(F.lit(start))) & (at < F.timestamp_micros(F.lit(start + MICROS_PER_DAY))))
     days = spark.createDataFrame([(day,)], "day date")
     _merge(spark, rows, batch_number(day), days, base)
     return True
 
 
-def backfill(spark: SparkSession, raw: DataFrame, until: dt.date, base: str) -> None:
-    """Merge every row ingested up to ``until`` as one batch and record all those days as done."""
-    rows = raw.filter(ingest_day() <= F.lit(until))
+def apply_history(spark: SparkSession, raw: DataFrame, base: str) -> None:
+    """Merge every day not done yet in one pass.
+
+    Each day gets its own state rows and done mark, as if the days were merged one
+    by one in date order: a reading counts for the first day that delivered it.
+    All are stored under the number of the newest day, so that a long history needs few files.
+    """
+    done = done_days(spark, base)
+    merged = [] if done is None else [batch_number(r.day) if r.day else 0 for r in done.select("day").collect()]
+    rows = raw.filter(~day_batch().isin(merged)) if merged else raw
+    newest = rows.agg(F.max(day_batch())).first()[0]
+    if newest is None:
+        return
+    fresh = clean_arrivals(rows, day_batch())
+    stored = read_partitioned(spark, f"{base}/readings", STORE_SCHEMA)
+    if stored is not None:
+        known = stored.filter(F.col("batch") != newest).select(*IDENTITY)
+        fresh = fresh.join(known, [fresh[c].eqNullSafe(known[c]) for c in IDENTITY], "left_anti")
+    fresh = fresh.select(*STORE_SCHEMA.fieldNames()).persist()
     days = rows.select(ingest_day().alias("day")).distinct()
-    _merge(spark, rows, batch_number(until), days, base)
+    number = F.lit(newest).cast("long")
+    by_month = fresh.withColumn("batch", number).hint("rebalance", "year", "month")
+    write_batch_partitions(by_month, f"{base}/readings", ("year", "month", "batch"))
+    write_batch_partitions(partial_state(fresh).withColumn("batch", number), f"{base}/state", ("batch",))
+    fresh.unpersist()
+    write_batch_partitions(days.withColumn("batch", number), f"{base}/done", ("batch",))
 
 
 def annual_stats_from_state(spark: SparkSession, base: str) -> DataFrame:

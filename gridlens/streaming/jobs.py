@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlens.operators.clean import is_valid_raw, with_parsed_time
 from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_per_key, utc_instant
 from gridlens.schemas import RAW_INGESTED_AT, SOURCE_SCHEMA
+from gridlens.streaming.incremental import day_batch
 from gridlens.streaming.store import (
     STORE_SCHEMA,
     in_months,
@@ -197,8 +198,9 @@ def current_monthly_means(spark: SparkSession, base: str) -> DataFrame:
 # The latest-reading table is kept merge-on-read: each merge appends the
 # batch's own winners under its batch number (its cost follows the batch,
 # however old the hours it touches), and compaction folds them into a new
-# snapshot version now and then. Reading takes the newest snapshot and lets
-# the winners of later batches replace its rows by key.
+# snapshot version now and then, next to the numbers of the batches it holds.
+# Reading takes the newest snapshot and lets the winners of all other batches,
+# whatever their numbers, replace its rows by key.
 DELTA_SCHEMA = T.StructType(
     [
         T.StructField("zone_id", T.StringType(), True),
@@ -211,8 +213,7 @@ DELTA_SCHEMA = T.StructType(
     ]
 )
 SNAPSHOT_SCHEMA = T.StructType([*DELTA_SCHEMA.fields[:-1], T.StructField("upto", T.LongType(), True)])
-# Most recent winners, in rows, that are broadcast when laid over a snapshot.
-BROADCAST_RECENT_ROWS = 2_000_000
+FOLDED_SCHEMA = T.StructType([T.StructField("batch", T.LongType(), True), T.StructField("upto", T.LongType(), True)])
 KEY = ["zone_id", "ts"]
 
 
@@ -228,6 +229,16 @@ def merge_latest(spark: SparkSession, raw_batch: DataFrame, table: str, batch: i
     write_batch_partitions(winners, f"{table}/deltas", ("batch",))
 
 
+def merge_latest_days(raw: DataFrame, table: str) -> None:
+    """Merge a history of raw rows in one pass, each UTC day of ingestion as a batch of its own.
+
+    The result is that of merging the days one by one with ``merge_latest``. Rows
+    are spread by day for writing, and large days over several tasks.
+    """
+    deliveries = keyed_deliveries(raw).withColumn("batch", day_batch("ingested_at"))
+    write_batch_partitions(latest_per_key(deliveries, "batch").hint("rebalance", "batch"), f"{table}/deltas", ("batch",))
+
+
 def _newest_snapshot(spark: SparkSession, table: str, upto: int | None) -> tuple[DataFrame | None, int | None]:
     snapshots = read_partitioned(spark, f"{table}/snapshots", SNAPSHOT_SCHEMA)
     if snapshots is None:
@@ -241,36 +252,34 @@ def _newest_snapshot(spark: SparkSession, table: str, upto: int | None) -> tuple
     return snapshots.filter(F.col("upto") == newest).select(*LATEST_COLUMNS), newest
 
 
-def latest_table(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
-    """The current reading per (zone, hour): the newest snapshot with later winners laid over it.
-
-    Snapshot rows whose key has no later winner are kept as they are; the
-    others are settled together with those winners. When the later winners
-    are few enough (checked by counting them) they are broadcast, so the
-    snapshot is read without a shuffle.
-    """
+def _merged(spark: SparkSession, table: str, upto: int | None) -> tuple[DataFrame, list[int]]:
+    """The current rows from batches up to ``upto`` (all, if not given), and the numbers of those batches."""
     base, snap = _newest_snapshot(spark, table, upto)
     deltas = read_partitioned(spark, f"{table}/deltas", DELTA_SCHEMA)
-    if deltas is not None:
-        if snap is not None:
-            deltas = deltas.filter(F.col("batch") > snap)
-        if upto is not None:
-            deltas = deltas.filter(F.col("batch") <= upto)
-        recent = latest_per_key(deltas.select(*LATEST_COLUMNS))
-    else:
-        recent = None
-    if base is None and recent is None:
-        return spark.createDataFrame([], DELTA_SCHEMA).select(*LATEST_COLUMNS)
+    if deltas is None:
+        return spark.createDataFrame([], DELTA_SCHEMA).select(*LATEST_COLUMNS), []
+    if upto is not None:
+        deltas = deltas.filter(F.col("batch") <= upto)
+    batches = [r.batch for r in deltas.select("batch").distinct().collect()]
     if base is None:
-        return recent
-    if recent is None:
-        return base
+        return latest_per_key(deltas), batches
+    folded = read_partitioned(spark, f"{table}/folded", FOLDED_SCHEMA)
+    held = set() if folded is None else {r.batch for r in folded.filter(F.col("upto") == snap).collect()}
+    recent = latest_per_key(deltas.filter(F.col("batch").isin([b for b in batches if b not in held])))
     keys = recent.select(*KEY)
-    if keys.count() <= BROADCAST_RECENT_ROWS:
-        keys = F.broadcast(keys)
     untouched = base.join(keys, KEY, "left_anti")
     touched = base.join(keys, KEY, "left_semi")
-    return untouched.unionByName(latest_per_key(touched.unionByName(recent)))
+    return untouched.unionByName(latest_per_key(touched.unionByName(recent))), batches
+
+
+def latest_table(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The current reading per (zone, hour): the newest snapshot with the winners of all other batches laid over it.
+
+    Snapshot rows whose key has no other winner are kept as they are; the
+    others are settled together with those winners. A batch merged after a
+    snapshot of larger number counts like any other.
+    """
+    return _merged(spark, table, upto)[0]
 
 
 def compact_latest(spark: SparkSession, table: str, upto: int) -> None:
@@ -279,9 +288,12 @@ def compact_latest(spark: SparkSession, table: str, upto: int) -> None:
     Earlier snapshots and merged batches stay where they are; readers use
     the newest snapshot, so removing old versions is left to the operator.
     """
-    folded = latest_table(spark, table, upto).withColumn("upto", F.lit(upto).cast("long"))
-    folded = folded.checkpoint(eager=True)
+    rows, batches = _merged(spark, table, upto)
+    folded = rows.withColumn("upto", F.lit(upto).cast("long")).checkpoint(eager=True)
     write_batch_partitions(folded, f"{table}/snapshots", ("upto",))
+    # Written last: until then readers lay all batches over the snapshot, with the same result.
+    held = spark.createDataFrame([(b, upto) for b in batches], FOLDED_SCHEMA)
+    write_batch_partitions(held.coalesce(1), f"{table}/folded", ("upto",))
 
 
 def start_latest_upsert(

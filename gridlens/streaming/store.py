@@ -14,7 +14,7 @@ not the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -63,9 +63,13 @@ def write_batch_partitions(df: DataFrame, path: str, partition_by: tuple[str, ..
     )
 
 
-def clean_arrivals(raw: DataFrame) -> DataFrame:
-    """Arriving raw rows that cleaning keeps, as store rows (once per identity within the batch)."""
-    parsed = with_parsed_time(raw.select(RAW_COUNTRY, "Datetime__UTC_", RAW_INTENSITY, RAW_CFE))
+def clean_arrivals(raw: DataFrame, batch: Column | None = None) -> DataFrame:
+    """Arriving raw rows that cleaning keeps, as store rows (once per identity).
+
+    ``batch`` numbers the rows of several batches; a reading then carries the smallest number it came with.
+    """
+    number = F.lit(None).cast("long") if batch is None else batch
+    parsed = with_parsed_time(raw.select(RAW_COUNTRY, "Datetime__UTC_", RAW_INTENSITY, RAW_CFE, number.alias("batch")))
     valid = parsed.filter(
         F.col("ts").isNotNull()
         & F.col(RAW_COUNTRY).isNotNull()
@@ -79,8 +83,9 @@ def clean_arrivals(raw: DataFrame) -> DataFrame:
         F.col(RAW_CFE).getField("member0").alias("cfe"),
         F.col(RAW_INTENSITY).getField("member1").alias("intensity_note"),
         F.col(RAW_CFE).getField("member1").alias("cfe_note"),
-    ).dropDuplicates(list(IDENTITY))
-    return calendar_parts(flat)
+        "batch",
+    )
+    return calendar_parts(flat.groupBy(*IDENTITY).agg(F.min("batch").alias("batch")))
 
 
 # Largest batch, in rows, that is broadcast to the history it is compared

@@ -77,7 +77,7 @@ def test_latest_merge_ignores_order_and_repeats(spark, raw):
 
 def test_daily_merges_give_the_yearly_report_and_repeat_as_no_ops(spark, raw):
     base = tempfile.mkdtemp()
-    incremental.backfill(spark, raw, dt.date(2021, 1, 1), base)
+    incremental.apply_history(spark, raw.filter(F.col("ingested_at") < dt.datetime(2021, 1, 2, tzinfo=UTC)), base)
     assert incremental.apply_day(spark, raw, dt.date(2021, 1, 2), base)
     assert not incremental.apply_day(spark, raw, dt.date(2021, 1, 2), base)
     for day in (dt.date(2021, 1, 20), dt.date(2021, 2, 1)):
@@ -87,6 +87,27 @@ def test_daily_merges_give_the_yearly_report_and_repeat_as_no_ops(spark, raw):
     )
 
 
+def test_history_in_one_pass_equals_days_in_any_order(spark, raw):
+    base, table = tempfile.mkdtemp(), tempfile.mkdtemp() + "/latest"
+    assert incremental.apply_day(spark, raw, dt.date(2021, 1, 20), base)
+    incremental.apply_history(spark, raw, base)
+    incremental.apply_history(spark, raw, base)
+    found = spark_rows(incremental.annual_stats_from_state(spark, base))
+    assert_same_rows(found, spark_rows(annual_stats(prepare(raw))))
+    days = sorted(r[0] for r in raw.select(incremental.ingest_day()).distinct().collect())
+    assert {r.day for r in incremental.done_days(spark, base).collect()} == set(days)
+
+    # Later days first, with a snapshot in between, and one day twice.
+    for k, day in enumerate([*reversed(days), days[-1]]):
+        jobs.merge_latest(spark, raw.filter(incremental.ingest_day() == F.lit(day)), table, incremental.batch_number(day))
+        if k == 0:
+            jobs.compact_latest(spark, table, incremental.batch_number(day))
+    expected = spark_rows(latest_per_key(keyed_deliveries(raw)))
+    assert_same_rows(spark_rows(jobs.latest_table(spark, table)), expected)
+    jobs.merge_latest_days(raw, table)
+    assert_same_rows(spark_rows(jobs.latest_table(spark, table)), expected)
+
+
 def _land(spark, df, landing):
     df.coalesce(1).write.mode("append").parquet(landing)
 
