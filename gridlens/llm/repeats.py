@@ -34,6 +34,7 @@ GRAM = 32
 WORD = 8
 RANGE_BYTES = 16_000_000
 ORDER_ROWS = 8_000
+PIECE = 1 << 16
 NOWHERE, SETTLED, ASKS, OFFERS = 0, 1, 2, 4
 _TOP = np.uint64(2**64 - 1)
 
@@ -48,6 +49,20 @@ def _slide(x: np.ndarray, width: int, best: np.ufunc, rest) -> np.ndarray:
     return best(back[: n - width + 1], ahead[width - 1 : n])
 
 
+def _picked(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Positions whose hash is the least of some run of ``width``, found piece by piece to save memory."""
+    found = [np.zeros(0, np.int64)]
+    for start in range(0, len(hashes), PIECE):
+        first = max(start - width + 1, 0)
+        some = hashes[first : start + PIECE + width - 1]
+        if len(some) >= width:
+            edge = np.zeros(width - 1, np.uint64)
+            least = np.concatenate([edge, _slide(some, width, np.minimum, _TOP), edge])
+            at = first + np.flatnonzero(_slide(least, width, np.maximum, np.uint64(0)) == some)
+            found.append(at[(at >= start) & (at < start + PIECE)])
+    return np.concatenate(found)
+
+
 class Places:
     """The places picked in a block: positions, their hash, what surrounds them, and how far their document reaches."""
 
@@ -59,14 +74,13 @@ class Places:
         eight = unaligned(self.data)[self.reach :]
         n = max(size - GRAM + 1, 0)
         gram = np.zeros(n, np.uint64)
-        for k in range(0, GRAM, 8):
-            gram = (gram ^ eight[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
-            gram ^= gram >> np.uint64(32)
-        self.at = np.zeros(0, np.int64)
-        width = self.reach + 1
-        if n >= width:
-            least = np.concatenate([np.zeros(self.reach, np.uint64), _slide(gram, width, np.minimum, _TOP), np.zeros(self.reach, np.uint64)])
-            self.at = np.flatnonzero(_slide(least, width, np.maximum, np.uint64(0)) == gram)
+        for first in range(0, n, PIECE):
+            some = gram[first : first + PIECE]
+            for k in range(first, first + GRAM, 8):
+                some ^= eight[k : k + len(some)]
+                some *= np.uint64(0x9E3779B97F4A7C15)
+                some ^= some >> np.uint64(32)
+        self.at = _picked(gram, self.reach + 1)
         doc = np.searchsorted(self.offsets, self.at, "right") - 1
         left = np.minimum(self.at - self.offsets[doc], self.reach)
         right = np.minimum(self.offsets[doc + 1] - self.at, length)
@@ -173,13 +187,13 @@ def _may_repeat(key: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
 def _repeated_starts(words: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last start of a string around each place that another place has as well; last is -1 if there is none.
 
-    Surroundings are rows of eight-byte words. The suffix order over all words
-    brings strings with equal whole words together; the bytes that stick out on both sides decide.
+    Surroundings are rows of eight-byte words, two of which make a symbol. The suffix order over all symbols
+    brings strings with equal whole symbols together; the bytes that stick out on both sides decide.
     """
-    reach, width, whole = length - GRAM, words.shape[1], length // WORD - 1
-    symbols = np.unique(words, return_inverse=True)[1].ravel()
+    reach, size, width, whole = length - GRAM, 2 * WORD, words.shape[1] // 2, (length + 1) // (2 * WORD) - 1
+    symbols = np.unique(mix(mix(words[:, ::2]) + words[:, 1::2]), return_inverse=True)[1].ravel()
     order = suffix_order(symbols)
-    order = order[order % width <= reach // WORD]
+    order = order[order % width <= -(-reach // size)]
     same = np.arange(len(order) - 1)
     for k in range(whole):
         same = same[symbols[order[same] + k] == symbols[order[same + 1] + k]]
@@ -187,16 +201,17 @@ def _repeated_starts(words: np.ndarray, left: np.ndarray, right: np.ndarray, len
     new[same + 1] = 0
     kind = np.cumsum(new) * width + order % width
     some = _twice(kind)
-    kind, (row, word) = kind[some], np.divmod(order[some], width)
+    kind, (row, symbol) = kind[some], np.divmod(order[some], width)
+    eight = unaligned(words.view(np.uint8).ravel())
     low, high = np.full(len(words), reach + 1, np.int16), np.full(len(words), -1, np.int16)
-    for out in range(WORD):
-        start = word * WORD - out
+    for out in range(size):
+        start = symbol * size - out
         fits = np.flatnonzero((start >= 0) & (left[row] >= reach - start) & (right[row] >= start + GRAM))
-        r, w = row[fits], word[fits]
-        rest = words[r, w + whole] << np.uint64(8 * out)
-        if out:
-            rest |= words[r, w - 1] >> np.uint64(64 - 8 * out)
-        found = _twice(rest, kind[fits])
+        r, at = row[fits], row[fits] * width * size + start[fits]
+        ends = np.zeros(len(fits), np.uint64)
+        for k in (0, WORD, *range(whole * size, length, WORD)):
+            ends = mix(ends + eight[at + k])
+        found = _twice(ends, kind[fits])
         np.minimum.at(low, r[found], start[fits][found].astype(np.int16))
         np.maximum.at(high, r[found], start[fits][found].astype(np.int16))
     return low, high
