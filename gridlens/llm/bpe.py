@@ -26,7 +26,8 @@ from gridlens.llm.arrays import spaces, text_slices, unaligned
 
 CHUNK_BITS = 8
 KEPT_CHUNKS = 20_000
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
+SLICE_BYTES = 1_000_000
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = "0"  # a digit is always a token of its own, so it can part words in one call
 # One stop or comma after a letter and before white space is a token of its own as well.
@@ -142,7 +143,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column(1)):
+            for first, end, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 ids, texts = encoder.encode(data, offsets)
                 sizes = np.array([0, *map(len, ids)], np.int64).cumsum() // 4
                 flat = pa.array(np.frombuffer(b"".join(ids), np.int32))

@@ -23,6 +23,7 @@ from gridlens.llm.arrays import text_slices
 SAMPLE_BYTES = 12_000
 SAMPLE_DOCS = 40
 STRETCH = 256
+SLICE_BYTES = 1_000_000
 UNDETERMINED = "und"
 
 # Byte classes: a-z, every byte of a letter outside ASCII, and one class for all else.
@@ -165,7 +166,7 @@ def identify(docs: DataFrame, parser: CrossParser, id_col: str = "doc_id", text_
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
             has_letter = np.asarray(batch.column(2).fill_null(False).to_numpy(zero_copy_only=False), bool)
-            for first, end, data, offsets in text_slices(batch.column(1)):
+            for first, end, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 n = end - first
                 best, score = np.full(n, len(names) - 1), np.zeros(n)
                 if model.languages:
