@@ -16,6 +16,7 @@ from gridlens.operators import cluster, stats
 from gridlens.operators.clean import distinct_zone_readings
 from gridlens.plans.readings import countries, raw_readings, readings, zones
 from gridlens.schemas import COHORT_COUNTRIES, COHORT_YEAR
+from gridlens.sources import files
 
 CLUSTER_YEARS = (2021, 2022, 2023, 2024)
 FIXED_K = 5
@@ -78,7 +79,8 @@ def assign_clusters_new_year(spark: SparkSession, tables_dir: str, year: int = 2
 
 def continent_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silhouette of the 30 countries' 2024 means grouped by continent."""
-    points = _cohort_means(spark, tables_dir).join(countries(spark, tables_dir).select("country", "continent"), "country")
+    means = files.written_once(_cohort_means(spark, tables_dir), "country-means")
+    points = means.join(countries(spark, tables_dir).select("country", "continent"), "country")
     score, n, groups = cluster.group_silhouette(points, ["mean_carbon_intensity"], "continent")
     return spark.createDataFrame([(score, n, groups)], "silhouette double, points bigint, groups bigint")
 
@@ -115,6 +117,7 @@ def cluster_zones_profile(spark: SparkSession, tables_dir: str, ks: range = rang
         .agg(F.avg("carbon_intensity").alias("mean_carbon_intensity"), F.avg("cfe").alias("mean_cfe"))
         .filter(F.col("mean_carbon_intensity").isNotNull() & F.col("mean_cfe").isNotNull())
     )
+    profile = files.written_once(profile, "zone-profile")
     named = zones(spark, tables_dir).select("zone_id", "country")
     columns = ["zone_id", "country", "mean_carbon_intensity", "mean_cfe"]
     if profile.isEmpty():

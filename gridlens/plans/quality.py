@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import clean, quality
 from gridlens.plans.readings import countries, raw_readings, zones
+from gridlens.sources import files
 
 
 def duplicate_readings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,9 +51,11 @@ def validate_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_schema(raw_readings(spark, tables_dir))
 
 
-def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows that cleaning rejects, each with its reason."""
-    return clean.quarantine(raw_readings(spark, tables_dir))
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the raw rows that cleaning rejects, each with its reason, to their own table; return that table."""
+    dest = dest or files.work_dir(spark, "quarantine")
+    files.write_parquet(clean.quarantine(raw_readings(spark, tables_dir)), dest)
+    return spark.read.parquet(dest)
 
 
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

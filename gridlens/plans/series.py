@@ -21,16 +21,16 @@ def monthly_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def results_to_points(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """The yearly report as points (measurement ``annual``), delivered to the series store folder."""
-    points = series.to_points(stats.annual_stats(readings(spark, tables_dir), REPORT_COUNTRIES), "annual")
+    report = files.written_once(stats.annual_stats(readings(spark, tables_dir), REPORT_COUNTRIES), "annual-report")
+    points = series.to_points(report, "annual")
     series.write_points(points, dest or files.work_dir(spark, "points"))
     return points
 
 
 def keyed_records(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """The yearly report as records keyed ``query1:<country>:<year>``, delivered to the key-value folder."""
-    records = series.to_keyed_records(
-        stats.annual_stats(readings(spark, tables_dir), REPORT_COUNTRIES), "query1", ["country", "year"]
-    )
+    report = files.written_once(stats.annual_stats(readings(spark, tables_dir), REPORT_COUNTRIES), "annual-report")
+    records = series.to_keyed_records(report, "query1", ["country", "year"])
     series.write_keyed_records(records, dest or files.work_dir(spark, "records"))
     return records
 

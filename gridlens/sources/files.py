@@ -137,6 +137,13 @@ def export_result(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     )
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new shared folder and read it back, so that later steps do not compute it again."""
+    path = work_dir(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for a job's written tables.
 
