@@ -196,10 +196,10 @@ def quantiles_linear(df: DataFrame, keys: Sequence[str], col: str, probs: Sequen
         .groupBy(*keys, F.col(col).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ends = counted.groupBy(*keys).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    same = [counted[k].eqNullSafe(ends[k]) for k in keys]
+    ends = counted.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
     step = F.floor((F.col("_v") - F.col("_min")) / F.nullif(F.col("_max") - F.col("_min"), F.lit(0)) * parts)
-    blocks = counted.join(ends, same).select(*[counted[k] for k in keys], "_v", "_c", F.coalesce(step, F.lit(0)).alias("_pid"))
+    blocks = counted.join(ends, same).select(*keys, "_v", "_c", F.coalesce(step, F.lit(0)).alias("_pid"))
     block = Window.partitionBy(*keys, "_pid")
     running = blocks.select(
         *keys,
