@@ -4,7 +4,8 @@ The vectors are dealt over shards and every shard gets a hierarchical graph:
 each vector links to near but mutually distant others, and a few of them form
 sparser layers above, from which a search descends. Every vector is searched in
 every shard. A search keeps a beam of the best vectors met; an audit widens the
-beam until searches for altered copies of stored vectors find them.
+beam until searches for altered copies of stored vectors find them. Where all of
+a beam is near enough, more may lie beyond it, so that vector is compared with the whole shard.
 
 Links found unite vectors into components. Within those every pair is compared,
 block by block, so the counts of links are exact there.
@@ -153,6 +154,21 @@ class SmallWorld:
         return width
 
 
+def _all_links(q: np.ndarray, x: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links from rows of ``q`` to rows of ``x``, by comparing all: enough of them to unite whatever all links unite."""
+    label, a, b = np.arange(len(x)), [], []
+    for at in range(0, len(q), 64):
+        for i, near in enumerate(q[at : at + 64] @ x.T >= similarity, at):
+            hits = np.flatnonzero(near)
+            # Rows with one label are united already.
+            labels, first = np.unique(label[hits], return_index=True)
+            a += [i] * len(first)
+            b.append(hits[first])
+            if len(labels) > 1:
+                label[np.isin(label, labels)] = labels[0]
+    return np.array(a, np.int64), np.concatenate([np.zeros(0, np.int64), *b])
+
+
 def _pack(rows: pd.DataFrame) -> tuple[np.ndarray, list]:
     rows = rows.sort_values("id")
     return unit(matrix(rows["v"])), rows["id"].tolist()
@@ -186,10 +202,13 @@ def _found_links(vectors: DataFrame, kind: str, similarity: float, shards: int,
                 graph.layers = [np.frombuffer(b.as_buffer(), np.int32).reshape(-1, 2 * LINKS) for b in row["links"]]
                 graph.sizes = [len(layer) for layer in graph.layers]
                 found, near = graph.search(q, row["width"].as_py())
-                a, k = np.nonzero((found >= 0) & (near >= similarity - 1e-3))
+                full = near[:, -1] >= similarity - 1e-3
+                a, k = np.nonzero((found >= 0) & (near >= similarity - 1e-3) & ~full[:, None])
                 b = found[a, k]
                 exact = (q[a] * x[b]).sum(axis=1) >= similarity
-                pick = lambda ids, at: ids.values.take(pa.array(at[exact]))
+                more, to = _all_links(q[full], x, similarity)
+                a, b = np.append(a[exact], np.flatnonzero(full)[more]), np.append(b[exact], to)
+                pick = lambda ids, at: ids.values.take(pa.array(at))
                 yield pa.RecordBatch.from_arrays([pick(row["asking"], a), pick(row["ids"], b)], ["a", "b"])
 
     dealt = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")

@@ -160,6 +160,18 @@ def test_near_vectors_match_all_pairs(vectors):
     assert all(found[i] == (0, i, True) for i in range(900, 906))
 
 
+def test_near_vectors_link_groups_larger_than_a_beam(spark):
+    # Two tight groups: every vector has hundreds nearer to it than the other group, which is near enough as well.
+    draw = np.random.default_rng(1)
+    x = 0.002 * draw.standard_normal((1000, 16))
+    x[:, 0] += 1
+    x[::2, 1] += 0.4
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (unit @ unit.T >= 0.9).all()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert {(r.n_links, r.component_id) for r in near_vectors.near_vectors(table).collect()} == {(999, 0)}
+
+
 def test_neighbours_reach_nine_in_ten(vectors):
     x, table = vectors
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
