@@ -1,7 +1,7 @@
 """From raw documents to token ids, in stages.
 
 Every stage takes the documents that the one before kept and returns documents
-with the same columns; the last returns their token ids. ``run`` writes each
+with the same columns, to which the first adds ``row_id``; the last returns their token ids. ``run`` writes each
 stage's result before the next starts.
 """
 
@@ -15,35 +15,44 @@ from pyspark.sql import functions as F
 from gridlens.llm import bpe, language, mixing, repeats, similar
 from gridlens.llm.blocks import Blocks, stored
 
+ROW = "row_id"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told: no text, or no letter in it."""
-    parser = language.learn(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
-    unknown = language.identify(docs, parser).where(F.col("lang_pred") == language.UNDETERMINED)
-    return docs.join(unknown.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop repeated rows and the documents whose language cannot be told: no text, or no letter in it.
+
+    Rows with one id and text are one document. Each gets a ``row_id``, since ids can be missing or stand for several texts.
+    """
+    docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    parser = language.learn(docs.select(F.col(ROW).alias("id"), "text", "lang"))
+    known = language.identify(docs, parser, ROW).where(F.col("lang_pred") != language.UNDETERMINED)
+    first = docs.groupBy("doc_id", F.sha2("text", 256)).agg(F.min(ROW).alias(ROW))
+    return docs.join(known.join(first, ROW, "left_semi"), ROW, "left_semi").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = similar.similar_documents(docs).where("component_id <> doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates; one without an id only if none has one."""
+    groups = similar.similar_documents(docs, id_col=ROW).join(docs.select(ROW, "doc_id"), ROW)
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW))
+    kept = groups.groupBy("component_id").agg(least.alias("least")).select(f"least.{ROW}")
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand in several places; documents of which nothing is left go."""
-    with Blocks(docs, "doc_id", "text") as blocks:
-        rest = repeats.without_repeats(blocks, docs.schema["doc_id"].dataType.simpleString())
+    with Blocks(docs, ROW, "text") as blocks:
+        rest = repeats.without_repeats(blocks, docs.schema[ROW].dataType.simpleString(), id_col=ROW)
         # A cut can part a character; its rest goes as well.
         text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-        rest = stored(rest.select("doc_id", text.alias("text")))
-    joined = docs.drop("text", "n_chars").join(rest.where(F.col("text").rlike(r"\S")), "doc_id")
+        rest = stored(rest.select(ROW, text.alias("text")))
+    joined = docs.drop("text", "n_chars").join(rest.where(F.col("text").rlike(r"\S")), ROW)
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take of every source the words its target asks for."""
-    _, placed = mixing.mix(docs)
-    mixed = mixing.mixed_texts(docs, placed)
+    _, placed = mixing.mix(docs, id_col=ROW)
+    mixed = mixing.mixed_texts(docs, placed, id_col=ROW)
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +236,18 @@ def test_suffix_order_matches_sorting():
         symbols = draw.integers(0, draw.integers(1, 5), size)
         plain = symbols.tolist()
         assert suffix_order(symbols).tolist() == sorted(range(size), key=lambda i: plain[i:])
+
+
+def prepared(spark, rows):
+    """What the stages before the source mix keep."""
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long").repartition(3)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stored(stage(spark, docs, ""))
+    return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+
+
+def test_pipeline_keeps_documents_with_repeated_or_missing_ids(spark):
+    long, other, copy = prose(20, 90), prose(21, 90), prose(22, 90)
+    texts = [(1, long), (1, long), (2, "ab cd"), (2, "ab cd"), (3, other), (3, "ef gh"), (None, "ij kl"), (None, copy), (4, copy), (5, "12"), (6, None)]
+    found = prepared(spark, [(i, t, "s", "xx", len(t or "")) for i, t in texts])
+    assert found == sorted([(1, long), (2, "ab cd"), (3, other), (3, "ef gh"), (None, "ij kl"), (4, copy)], key=str)
