@@ -11,6 +11,8 @@ surroundings of places with equal bytes have to meet.
 2. Of the rest, one copy of each surrounding goes to the task of its place. There
    the suffixes of all surroundings are put in order (``suffixes``), which
    brings equal strings together.
+   A place with very many surroundings would overburden that task: there the blocks ask
+   for every string around it, by hash, whether it occurs again.
 3. The blocks take the covered bytes away.
 
 A passage that occurs everywhere is one surrounding for each block and place.
@@ -35,7 +37,7 @@ WORD = 8
 RANGE_BYTES = 16_000_000
 ORDER_ROWS = 8_000
 PIECE = 1 << 16
-NOWHERE, SETTLED, ASKS, OFFERS = 0, 1, 2, 4
+NOWHERE, SETTLED, ASKS, OFFERS, COUNTS = 0, 1, 2, 4, 8
 _TOP = np.uint64(2**64 - 1)
 
 
@@ -80,6 +82,7 @@ class Places:
                 some ^= eight[k : k + len(some)]
                 some *= np.uint64(0x9E3779B97F4A7C15)
                 some ^= some >> np.uint64(32)
+        self.gram = gram
         self.at = _picked(gram, self.reach + 1)
         doc = np.searchsorted(self.offsets, self.at, "right") - 1
         left = np.minimum(self.at - self.offsets[doc], self.reach)
@@ -119,23 +122,30 @@ def _ask(parts: int, length: int):
     return run
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """For each entry of each block: found nowhere else, settled, or to be compared, and whether this copy is offered for that."""
-    read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
-    parts = read("keys", np.uint64)
-    key, around, count = (np.concatenate(x) for x in (parts, read("around", np.uint64), read("count", np.uint32)))
-    order = np.lexsort((around, key))
-    key, around, count = key[order], around[order], count[order].astype(np.int64)
-    new_key = np.append(True, key[1:] != key[:-1])
-    new = new_key | np.append(True, around[1:] != around[:-1])
-    kind = np.cumsum(new) - 1
-    same = np.bincount(kind, count)[kind]
-    kinds = np.bincount(np.cumsum(new_key) - 1, new)[np.cumsum(new_key) - 1]
-    code = np.where(same > 1, SETTLED, np.where(kinds > 1, ASKS, NOWHERE)) + np.where(new & (kinds > 1), OFFERS, 0)
-    out = np.empty(len(code), np.uint8)
-    out[order] = code
-    answers = np.split(out, np.cumsum([len(k) for k in parts])[:-1])
-    return pa.table({"block": table["block"], "part": table["part"], "codes": pa.array([x.tobytes() for x in answers], pa.binary())})
+def _settle(large: int):
+    def run(table: pa.Table) -> pa.Table:
+        """For each entry of each block: found nowhere else, settled, or to be compared, and whether this copy is offered for that.
+
+        At places with more than ``large`` surroundings the strings of that copy are counted instead.
+        """
+        read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
+        parts = read("keys", np.uint64)
+        key, around, count = (np.concatenate(x) for x in (parts, read("around", np.uint64), read("count", np.uint32)))
+        order = np.lexsort((around, key))
+        key, around, count = key[order], around[order], count[order].astype(np.int64)
+        new_key = np.append(True, key[1:] != key[:-1])
+        new = new_key | np.append(True, around[1:] != around[:-1])
+        kind = np.cumsum(new) - 1
+        same = np.bincount(kind, count)[kind]
+        kinds = np.bincount(np.cumsum(new_key) - 1, new)[np.cumsum(new_key) - 1]
+        code = np.where(same > 1, SETTLED, np.where(kinds > 1, ASKS, NOWHERE)) + np.where(new & (kinds > 1), np.where(kinds > large, COUNTS, OFFERS), 0)
+        out = np.empty(len(code), np.uint8)
+        out[order] = code
+        answers = np.split(out, np.cumsum([len(k) for k in parts])[:-1])
+        counts = pa.array([bool((x & COUNTS).any()) for x in answers], pa.bool_())
+        return pa.table({"block": table["block"], "part": table["part"], "codes": pa.array([x.tobytes() for x in answers], pa.binary()), "counts": counts})
+
+    return run
 
 
 def _codes(row: dict) -> np.ndarray:
@@ -143,6 +153,42 @@ def _codes(row: dict) -> np.ndarray:
     return np.frombuffer(b"".join(x["codes"] for x in told), np.uint8)
 
 
+def _strings(p: Places, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, entry and start of each string around the places whose strings are counted."""
+    entry = np.flatnonzero(codes & COUNTS)
+    at, low = p.at[p.first[entry]], p.reach - p.left[p.first[entry]]
+    n = p.right[p.first[entry]] - GRAM - low + 1
+    row = np.repeat(np.arange(len(entry)), n)
+    start = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    begin, value = at[row] - p.reach + start, mix(start.astype(np.uint64))
+    for k in (*range(0, p.reach, GRAM), p.reach):
+        value = mix(value + p.gram[begin + k])
+    return value, entry[row], start
+
+
+def _ask_strings(parts: int, length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in rows_of(batch):
+                codes = _codes(row)
+                if (codes & COUNTS).any():
+                    keys, count = np.unique(_strings(Places(row, length), codes, length)[0], return_counts=True)
+                    at = ranges(keys, parts)
+                    pieces = [k for k in range(parts) if at[k] < at[k + 1]]
+                    cut = lambda x: pa.array([x[at[k] : at[k + 1]].tobytes() for k in pieces], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int32()), pa.array([row["block"].as_py()] * len(pieces), pa.int64()), cut(keys), cut(count > 1)], ["part", "block", "keys", "again"])
+
+    return run
+
+
+def _count_strings(table: pa.Table) -> pa.Table:
+    """For each string that a block asks about: whether it occurs again, there or in another block."""
+    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+    again = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table["again"]]) | _twice(np.concatenate(keys))
+    answers = np.split(again, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"block": table["block"], "part": table["part"], "strings": pa.array([x.tobytes() for x in answers], pa.binary())})
+
+
 def _offer(parts: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,6 +297,13 @@ def _cut_out(length: int, id_col: str):
                 told = row["answers"].as_py() or []
                 codes = _codes({"answers": pa.scalar([x for x in told if x["codes"] is not None])})
                 low, high = np.full(len(p.first), 1), np.full(len(p.first), 0)
+                counted = sorted((x for x in told if x["strings"] is not None), key=lambda x: x["part"])
+                if counted:
+                    value, entry, start = _strings(p, codes, length)
+                    again = np.frombuffer(b"".join(x["strings"] for x in counted), bool)[np.unique(value, return_inverse=True)[1]]
+                    low[entry[again]], high[entry[again]] = length, -1
+                    np.minimum.at(low, entry[again], start[again])
+                    np.maximum.at(high, entry[again], start[again])
                 settled = (codes & SETTLED) > 0
                 low[settled] = (p.reach - p.left[p.first])[settled]
                 high[settled] = (p.right[p.first] - GRAM)[settled]
@@ -282,22 +335,28 @@ def _cut_out(length: int, id_col: str):
     return run
 
 
-def without_repeats(blocks: Blocks, kind: str, length: int = LENGTH, id_col: str = "doc_id") -> DataFrame:
+def without_repeats(blocks: Blocks, kind: str, length: int = LENGTH, id_col: str = "doc_id", large: int = ORDER_ROWS) -> DataFrame:
     """The documents of ``blocks`` without the bytes of any string of ``length`` bytes that starts twice or more.
 
     Columns: the id (of type ``kind``), ``n_bytes``, ``removed`` (runs as start from 0 and length), ``kept`` (the other bytes, joined). Strings lie within one
     document and are judged on the texts as given. Null and empty texts keep nothing. Repeated rows are repeats of each other. Read
-    the result before the blocks are closed. ``length`` is a multiple of 8, 48 or more.
+the result before the blocks are closed. ``length`` is a multiple of 8, 48 or more. Places with more than ``large``
+    different surroundings are not compared in one task.
     """
     if length % WORD or length < GRAM + 2 * WORD:
         raise ValueError(f"length must be a multiple of {WORD} from {GRAM + 2 * WORD} on, not {length}")
     size = blocks.table.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + size // RANGE_BYTES
     asked = blocks.table.mapInArrow(_ask(parts, length), "part int, block long, keys binary, around binary, count binary")
-    codes = stored(asked.groupBy("part").applyInArrow(_settle, "block long, part int, codes binary"))
+    codes = stored(asked.groupBy("part").applyInArrow(_settle(large), "block long, part int, codes binary, counts boolean"))
+    counts, codes = not codes.where("counts").isEmpty(), codes.drop("counts")
     offered = blocks.with_answers(codes).mapInArrow(_offer(parts, length), "part int, block long, keys binary, reach binary, asks binary, entry binary, bytes binary")
     found = offered.groupBy("part").applyInArrow(_compare(length), "block long, entry binary, low binary, high binary")
-    answers = codes.unionByName(found, allowMissingColumns=True)
+    answers = codes.withColumn("strings", F.lit(None).cast("binary")).unionByName(found, allowMissingColumns=True)
+    if counts:
+        strings = blocks.with_answers(codes).mapInArrow(_ask_strings(parts, length), "part int, block long, keys binary, again binary")
+        told = strings.groupBy("part").applyInArrow(_count_strings, "block long, part int, strings binary")
+        answers = answers.unionByName(told, allowMissingColumns=True)
     return blocks.with_answers(answers).mapInArrow(_cut_out(length, id_col), f"`{id_col}` {kind}, n_bytes long, removed array<struct<start: long, length: long>>, kept binary")
 
 

@@ -73,7 +73,12 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_repeated_passages_match_all_strings(docs, rows):
+@pytest.mark.parametrize("large", [repeats.ORDER_ROWS, 2, 1])
+def test_repeated_passages_match_all_strings(spark, rows, large):
+    # One line of 60 bytes and one passage of 240 stand in many texts, each time between other words.
+    line, passage = prose(30, 40)[:60], prose(31, 80)[:240]
+    rows = rows + [(100 + i, f"{prose(40 + i, 50)} {(line, passage)[i % 2]} {prose(60 + i, 50)}") for i in range(12)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").repartition(3)
     length, starts = 200, {}
     raw = {i: (t or "").encode() for i, t, *_ in rows}
     for i, b in raw.items():
@@ -85,7 +90,7 @@ def test_repeated_passages_match_all_strings(docs, rows):
             for i, k in places:
                 gone[i][k : k + length] = b"\1" * length
     with Blocks(docs, "doc_id", "text") as blocks:
-        found = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(blocks, "bigint").collect()}
+        found = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(blocks, "bigint", large=large).collect()}
     assert found == {i: bytes(c for c, g in zip(b, gone[i]) if not g) for i, b in raw.items()}
 
 
