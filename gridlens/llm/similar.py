@@ -8,13 +8,16 @@ bits in which two bitmaps differ are a lower bound of the shingles that only
 one set holds, and bound the overlap from above. What passes is united into
 candidate groups, and there the sorted shingle arrays are intersected exactly.
 
+Where very many documents share a key or a group, blocks of them meet a few leaders
+first. Only what stays apart from the largest part is then held against all others.
+
 With the keys used here, two sets at the threshold of 0.8 miss each other in
 all tiles once in ten million pairs, more similar ones still less often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ KEYS, KEY_WIDTH = 16, 2
 BITS = 1024
 TILE_ROWS = 2048
 GROUP_DOCS = 2000
+LEADERS = 64
 _DRAWS = mix(np.arange(1, KEYS * KEY_WIDTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -166,12 +170,31 @@ def _exact_links(percent: int):
     return run
 
 
-def _tiles(rows: DataFrame, key: str) -> DataFrame:
-    """Adds ``tile``: the rows of one key, or where there are many, every pair of blocks of them."""
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"), F.count("*").alias("rows")).where("rows > 1")
-    met = rows.join(sizes.drop("rows"), key).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    met = met.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    return met.withColumn("tile", F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))).drop("blocks", "block", "other", key)
+def _links(rows: DataFrame, docs: int, compare: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Links (a, b) that unite the rows (``id``, ``key``, others) of each key as links between all pairs would.
+
+    ``docs`` is the number of documents. ``compare`` finds the links within each ``tile`` of the rows given, in as many tasks as it is told.
+    """
+    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"), F.count("*").alias("rows")).where("rows > 1")
+    met = rows.join(sizes, "key")
+    rest = [c for c in rows.columns if c != "key"]
+    place = lambda n, salt=0: F.pmod(F.xxhash64("id", F.lit(salt)), F.col(n)).cast("int")
+    every = lambda n: F.expr(f"sequence(0, {n} - 1)")
+    leads = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("rows") / LEADERS)) == 0
+    tiled = met.withColumn("block", F.explode(F.when(leads, every("blocks")).otherwise(F.array(place("blocks")))))
+    near = stored(compare(tiled.select(*rest, F.xxhash64("key", "block").alias("tile")), 1 + docs // GROUP_DOCS))
+
+    large = stored(sizes.where("blocks > 1"))
+    if large.isEmpty():
+        return near
+    parts = rows.join(large, "key").join(components(near).withColumnRenamed("component_id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    counts = parts.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
+    apart = counts.agg(F.max_by("part", "n").alias("most"), F.ceil((F.sum("n") - F.max("n")) / TILE_ROWS).cast("int").alias("others"))
+    parts = stored(parts.join(apart.where("others > 0"), "key"))
+    all_rows = parts.withColumn("block", place("blocks")).withColumn("other", F.explode(every("others")))
+    left = parts.where("part <> most").withColumn("other", place("others", 2)).withColumn("block", F.explode(every("blocks")))
+    tiled = stored(all_rows.unionByName(left).select(*rest, F.xxhash64("key", "block", "other").alias("tile")))
+    return near.unionByName(compare(tiled, 1 + tiled.count() // GROUP_DOCS))
 
 
 def similar_documents(docs: DataFrame, percent: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,7 +206,7 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY, id_col: str =
     """
     kind = docs.schema[id_col].dataType.simpleString()
     some = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    groups = 1 + docs.count() // GROUP_DOCS
+    n = docs.count()
     signed = stored(some.mapInArrow(_sign, f"id {kind}, n long, whole long, keys array<long>, bits binary"))
     sets = signed.where("n > 0").groupBy("whole", "n").agg(F.min("id").alias("first"), F.min_by(F.struct("keys", "bits"), "id").alias("s"))
     sets = stored(sets.select(F.col("first").alias("id"), "whole", "n", "s.keys", "s.bits"))
@@ -192,13 +215,13 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY, id_col: str =
     shared = keyed.join(keyed.groupBy("key").count().where("count > 1").select("key"), "key")
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int")
     banded = shared.join(sets.select("id", "n", "bits"), "id").withColumn("band", F.explode(F.array(band, band + 1)))
-    tiled = _tiles(banded.select("id", "n", "bits", F.xxhash64("key", "band").alias("key")), "key")
-    maybe = tiled.groupBy(F.pmod("tile", F.lit(groups))).applyInArrow(_tile_links(percent), f"a {kind}, b {kind}")
+    keyed = banded.select("id", "n", "bits", F.xxhash64("key", "band").alias("key"))
+    in_tasks = lambda tiled, tasks, run: tiled.groupBy(F.pmod("tile", F.lit(tasks))).applyInArrow(run(percent), f"a {kind}, b {kind}")
+    maybe = _links(keyed, n, lambda tiled, tasks: in_tasks(tiled, tasks, _tile_links))
 
     # Only texts that may link move.
-    asked = _tiles(components(maybe).withColumnRenamed("component_id", "key"), "key")
-    texts = asked.join(some, "id").select("id", "tile", "text")
-    links = texts.groupBy(F.pmod("tile", F.lit(groups))).applyInArrow(_exact_links(percent), f"a {kind}, b {kind}")
+    asked = stored(components(maybe).withColumnRenamed("component_id", "key"))
+    links = _links(asked, n, lambda tiled, tasks: in_tasks(tiled.join(some, "id").select("id", "tile", "text"), tasks, _exact_links))
     found = components(links)
     classes = sets.join(found, "id", "left").select("whole", "n", F.coalesce("component_id", "id").alias("component_id"))
     return signed.select("id", "n", "whole").join(classes, ["whole", "n"], "left").select(

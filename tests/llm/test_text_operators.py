@@ -9,6 +9,7 @@ import re
 import corpus_pipeline
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridlens.llm import bpe, chat, language, mixing, near_vectors, neighbours, repeats, scoring, similar, toxicity
@@ -73,6 +74,30 @@ def test_similar_documents_match_all_pairs(docs, rows):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_similar_documents_match_all_pairs_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similar, "TILE_ROWS", 5)
+    monkeypatch.setattr(similar, "LEADERS", 1)
+    # Each text is near the next few only, so the ends of the chain link by what lies between.
+    long = prose(70, 150).split()
+    rows = [(i, " ".join(long[i * 3 : i * 3 + 60])) for i in range(30)] + [(100 + i, prose(71, 60) + f" end{i}") for i in range(30)]
+    found = {r.doc_id: r.component_id for r in similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: 0 if i < 100 else 100 for i, _ in rows}
+
+
+def test_large_groups_are_not_copied_for_every_block(spark, monkeypatch):
+    monkeypatch.setattr(similar, "TILE_ROWS", 10)
+    monkeypatch.setattr(similar, "LEADERS", 4)
+    moved = []
+
+    def all_alike(tiled, tasks):
+        moved.append(tiled.count())
+        return tiled.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("tile")).alias("b"))
+
+    links = similar._links(spark.range(600).withColumn("key", F.lit(1)), 600, all_alike)
+    assert {r.component_id for r in components(links).collect()} == {0}
+    assert sum(moved) < 2 * 600
+
+
 @pytest.mark.parametrize("large", [repeats.ORDER_ROWS, 2, 1])
 def test_repeated_passages_match_all_strings(spark, rows, large):
     # One line of 60 bytes and one passage of 240 stand in many texts, each time between other words.
