@@ -25,7 +25,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """
     docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
     parser = language.learn(docs.select(F.col(ROW).alias("id"), "text", "lang"))
-    known = language.identify(docs, parser, ROW).where(F.col("lang_pred") != language.UNDETERMINED)
+    known = docs.where(F.col("text").rlike(r"\p{L}"))
+    if parser.languages:  # without labels no language is told, which says nothing about the texts
+        known = language.identify(docs, parser, ROW).where(F.col("lang_pred") != language.UNDETERMINED)
     first = docs.groupBy("doc_id", F.sha2("text", 256)).agg(F.min(ROW).alias(ROW))
     return docs.join(known.join(first, ROW, "left_semi"), ROW, "left_semi").select(docs.columns)
 

@@ -281,3 +281,7 @@ def test_pipeline_keeps_documents_with_repeated_or_missing_ids(spark):
     texts = [(1, long), (1, long), (2, "ab cd"), (2, "ab cd"), (3, other), (3, "ef gh"), (None, "ij kl"), (None, copy), (4, copy), (5, "12"), (6, None)]
     found = prepared(spark, [(i, t, "s", "xx", len(t or "")) for i, t in texts])
     assert found == sorted([(1, long), (2, "ab cd"), (3, other), (3, "ef gh"), (None, "ij kl"), (4, copy)], key=str)
+
+
+def test_pipeline_keeps_unlabelled_documents(spark):
+    assert prepared(spark, [(1, "ab cd", "s", None, 5), (2, "12", "s", None, 2), (3, None, "s", None, 0)]) == [(1, "ab cd")]
