@@ -100,7 +100,7 @@ def mix(
     left, runs, done = np.array(slots, np.int64), [], [0] * len(names)
     for shard in range(shards):
         want = int(left.sum()) // (shards - shard)
-        # A multinomial draw among the slots still to be filled.
+        # A multivariate hypergeometric draw: without replacement, so that the totals meet the targets.
         taken = chance.multivariate_hypergeometric(left, want, method="marginals") if want else np.zeros_like(left)
         for k in np.flatnonzero(taken).tolist():
             runs.append((k, shard, done[k], int(taken[k])))
