@@ -93,9 +93,8 @@ def _shared(table: pa.Table) -> pa.Table:
     """For each block's keys of one range: does another block have them?"""
     keys = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["keys"]]
     # Two windows of one block can agree in these bits; they then count as shared, which the second pass mends.
-    every = np.sort(np.concatenate(keys))
-    again = np.unique(every[1:][every[1:] == every[:-1]])
-    told = [np.packbits(np.isin(x, again)).tobytes() for x in keys]
+    distinct, times = np.unique(np.concatenate(keys), return_counts=True)
+    told = [np.packbits(times[np.searchsorted(distinct, x)] > 1).tobytes() for x in keys]
     return pa.table({"block": table["block"], "part": table["part"], "shared": pa.array(told, pa.binary())})
 
 
