@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.labels import file_tag, normalize_label
@@ -47,3 +47,15 @@ def run_log_summary(
         .agg(F.avg("execution_time_sec").alias("mean_seconds"), F.count(F.lit(1)).alias("runs"))
         .orderBy(*keys)
     )
+
+
+def executor_speedup(logs: DataFrame) -> DataFrame:
+    """``run_log_summary`` with ``speedup``: how many times faster than with the fewest executors of the same configuration.
+
+    Runs without an executor count are left out. Where the mean time is 0 the speedup is null.
+    """
+    means = run_log_summary(logs.filter(F.col("num_executors").isNotNull()))
+    # A configuration has one row for each executor count, so its window is small.
+    fewest = Window.partitionBy("style", "format", "query").orderBy("num_executors")
+    speedup = F.when(F.col("mean_seconds") != 0, F.first("mean_seconds").over(fewest) / F.col("mean_seconds"))
+    return means.withColumn("speedup", speedup)

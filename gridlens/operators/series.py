@@ -79,14 +79,17 @@ def filter_points(
     stop: datetime | None = None,
     fields: Sequence[str] | None = None,
     tags: Mapping[str, Sequence[str]] | None = None,
+    months_back: int | None = None,
 ) -> DataFrame:
     """Points of one measurement in ``[start, stop)``, with a listed field and tag values.
 
     Each tag key must hold one of its listed values (AND across keys, OR
     within a key), compared exactly. A range is always given by explicit
-    bounds; a relative range is measured back from an explicit ``stop``.
+    bounds; a relative range, of ``months_back`` calendar months, is measured back from an explicit ``stop``.
     """
     cond = F.lit(True)
+    if months_back is not None:
+        cond = cond & (F.col("time") >= F.lit(stop).cast("timestamp_ntz") - F.make_ym_interval(F.lit(0), F.lit(months_back)))
     if measurement is not None:
         cond = cond & (F.col("measurement") == measurement)
     if start is not None:

@@ -351,3 +351,47 @@ def extreme_hours(readings: DataFrame, metric: str = "carbon_intensity") -> Data
         )
         .orderBy("country")
     )
+
+
+def monthly_sums(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Readings, and sum and number of values of each metric, per (country, year, month): parts that add up over any months."""
+    sums = [agg for m in metrics for agg in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"))]
+    return readings.groupBy("country", "year", "month").agg(F.count(F.lit(1)).alias("readings"), *sums)
+
+
+def trailing_means(readings: DataFrame, months: int = 12, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Mean of each metric over a month and the calendar months before it, ``months`` in all.
+
+    One row per (country, year, month) with a reading. Every reading of the window weighs the same; months without
+    readings do not widen it. The column ``months`` tells how many of its months hold readings.
+    """
+    at = F.col("year") * 12 + F.col("month")
+    # A country has one row for each month here, so its window is small.
+    window = Window.partitionBy("country").orderBy(at).rangeBetween(1 - months, 0)
+    total = lambda c: F.sum(c).over(window)
+    means = [F.when(total(f"n_{m}") > 0, total(f"sum_{m}") / total(f"n_{m}")).alias(m) for m in metrics]
+    return monthly_sums(readings, metrics).select(
+        "country", "year", "month", *means, F.count(F.lit(1)).over(window).cast("int").alias("months")
+    )
+
+
+def year_on_year(readings: DataFrame) -> DataFrame:
+    """Yearly means per country, and their change from the year before over the months that both years have.
+
+    The change is the mean difference of the calendar months with a value in both years, so a
+    year delivered in part is compared with the same part of the year before.
+    """
+    sums = monthly_sums(readings)
+    mean = lambda m: F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}") / F.col(f"n_{m}"))
+    means = sums.select("*", *[mean(m).alias(m) for m in METRICS])
+    before = means.select("country", (F.col("year") + 1).alias("year"), "month", *[F.col(m).alias(f"last_{m}") for m in METRICS])
+    yearly = means.join(before, ["country", "year", "month"], "left").groupBy("country", "year")
+    average = lambda m: F.when(F.sum(f"n_{m}") > 0, F.sum(f"sum_{m}") / F.sum(f"n_{m}"))
+    return yearly.agg(
+        F.sum("readings").alias("readings"),
+        F.count(F.lit(1)).cast("int").alias("months"),
+        average("carbon_intensity").alias("avg_carbon_intensity"),
+        average("cfe").alias("avg_cfe"),
+        F.avg(F.col("carbon_intensity") - F.col("last_carbon_intensity")).alias("intensity_change"),
+        F.avg(F.col("cfe") - F.col("last_cfe")).alias("cfe_change"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import clean, quality
+from gridlens.operators import clean, quality, revisions
 from gridlens.plans.readings import countries, raw_readings, zones
 from gridlens.sources import files
 
@@ -39,6 +39,12 @@ def restatement_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.restatements(quality.keyed_deliveries(raw_readings(spark, tables_dir)))
 
 
+def annual_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly means per country as published the February after, and as late deliveries have changed them since."""
+    deliveries = quality.keyed_deliveries(raw_readings(spark, tables_dir))
+    return revisions.annual_revisions(deliveries, zones(spark, tables_dir)).orderBy("country", "year")
+
+
 def local_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of both measures by local hour of day, using each zone's own time zone."""
     return quality.local_hourly_profile(

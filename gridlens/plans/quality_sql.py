@@ -192,3 +192,40 @@ PREPARE_READINGS = f"""
 WITH {READINGS_CTE}
 SELECT * FROM readings
 """
+
+# Each zone-hour's value at its year's publication and now; the latest delivery counts.
+ANNUAL_REVISION_REPORT = f"""
+WITH {VALID_RAW_CTE},
+deliveries AS (
+  SELECT Zone_Id AS zone_id, pts, epoch_us(ingested_at) AS came,
+         Carbon_intensity_gCO_eq_kWh__direct_.member0 AS ci, Carbon_free_energy_percentage__CFE__.member0 AS cf,
+         epoch_us(make_timestamp(year(pts) + 1, 2, 1, 0, 0, 0)) AS published
+  FROM valid
+),
+states AS (
+  SELECT 'published' AS state, * FROM deliveries WHERE came < published UNION ALL SELECT 'current', * FROM deliveries
+),
+latest AS (
+  SELECT * FROM states
+  QUALIFY row_number() OVER (PARTITION BY state, zone_id, pts ORDER BY came DESC, ci DESC NULLS LAST, cf DESC NULLS LAST) = 1
+)
+SELECT z.country, CAST(year(pts) AS INTEGER) AS year,
+       count(*) FILTER (state = 'published') AS published_hours, count(*) FILTER (state = 'current') AS current_hours,
+       avg(ci) FILTER (state = 'published') AS published_carbon_intensity, avg(ci) FILTER (state = 'current') AS current_carbon_intensity,
+       avg(cf) FILTER (state = 'published') AS published_cfe, avg(cf) FILTER (state = 'current') AS current_cfe
+FROM latest JOIN grid_zones z USING (zone_id)
+GROUP BY ALL
+ORDER BY country, year
+"""
+
+# Valid rows by country and day of arrival, and those that came more than seven days after their hour ended.
+LATE_ROWS_BY_ARRIVAL = f"""
+WITH {VALID_RAW_CTE},
+timed AS (
+  SELECT Country AS country, CAST(make_timestamp(epoch_us(ingested_at)) AS DATE) AS arrival_date,
+         epoch_us(ingested_at) > epoch_us(CAST(pts AS TIMESTAMP)) + CAST(3600 + 7 * 86400 AS BIGINT) * 1000000 AS late
+  FROM valid
+)
+SELECT country, arrival_date, count(*) AS rows, count(*) FILTER (late) AS late_rows, count(*) FILTER (late) / count(*) AS late_share
+FROM timed GROUP BY ALL
+"""

@@ -189,6 +189,11 @@ def yoy_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.year_over_year(stats.monthly_means(readings(spark, tables_dir)))
 
 
+def rolling_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Means over the twelve months up to each month, per country: the trend without the seasons."""
+    return stats.trailing_means(readings(spark, tables_dir)).orderBy("country", "year", "month")
+
+
 def prepare_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings without rows whose intensity or CFE is not a number."""
     return readings(spark, tables_dir, drop_invalid=True)

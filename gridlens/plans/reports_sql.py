@@ -353,3 +353,45 @@ SELECT a.country, a.hour AS cleanest_hour, a.m AS cleanest_mean,
 FROM ranked a JOIN ranked b ON a.country = b.country AND a.lo = 1 AND b.hi = 1
 ORDER BY a.country
 """
+
+ROLLING_YEAR_TREND = f"""
+WITH {READINGS_CTE},
+months AS (SELECT DISTINCT country, year, month FROM readings)
+SELECT m.country, m.year, m.month, avg(r.carbon_intensity) AS carbon_intensity, avg(r.cfe) AS cfe,
+       CAST(count(DISTINCT r.year * 12 + r.month) AS INTEGER) AS months
+FROM months m JOIN readings r
+  ON r.country = m.country AND r.year * 12 + r.month BETWEEN m.year * 12 + m.month - 11 AND m.year * 12 + m.month
+GROUP BY m.country, m.year, m.month
+ORDER BY m.country, m.year, m.month
+"""
+
+# Readings of every month, and those that only rows ingested from 2025 on brought.
+MONTHLY_STORE_GAINS = f"""
+WITH {READINGS_CTE},
+early AS (
+  SELECT DISTINCT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, ts, Country, ci, cf
+  FROM (SELECT p.*, g.ingested_at FROM (SELECT row_number() OVER () AS n, * FROM parsed) p JOIN (SELECT row_number() OVER () AS n, ingested_at FROM grid_hourly) g USING (n))
+  WHERE ts IS NOT NULL AND Country IS NOT NULL AND ci IS NOT NULL AND cf IS NOT NULL AND epoch_us(ingested_at) < epoch_us(TIMESTAMP '2025-01-01')
+),
+before AS (SELECT year, month, count(*) AS readings FROM early GROUP BY ALL)
+SELECT r.year, r.month, count(*) AS readings, count(*) - coalesce(any_value(b.readings), 0) AS added,
+       count(*) > coalesce(any_value(b.readings), 0) AS rewritten
+FROM readings r LEFT JOIN before b USING (year, month)
+GROUP BY r.year, r.month
+ORDER BY r.year, r.month
+"""
+
+# Yearly means, and their change from the year before over the months that both years have.
+YEAR_ON_YEAR = f"""
+WITH {READINGS_CTE},
+monthly AS (SELECT country, year, month, avg(carbon_intensity) AS ci, avg(cfe) AS cf FROM readings GROUP BY ALL),
+changes AS (
+  SELECT a.country, a.year, avg(a.ci - b.ci) AS intensity_change, avg(a.cf - b.cf) AS cfe_change
+  FROM monthly a JOIN monthly b ON a.country = b.country AND a.month = b.month AND a.year = b.year + 1
+  GROUP BY a.country, a.year
+)
+SELECT r.country, r.year, count(*) AS readings, CAST(count(DISTINCT month) AS INTEGER) AS months,
+       avg(carbon_intensity) AS avg_carbon_intensity, avg(cfe) AS avg_cfe, any_value(intensity_change), any_value(cfe_change)
+FROM readings r LEFT JOIN changes c ON r.country = c.country AND r.year = c.year
+GROUP BY r.country, r.year
+"""

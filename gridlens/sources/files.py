@@ -6,6 +6,7 @@ their destination. Only small results go through one task (``export_result``).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -144,16 +145,21 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for a job's written tables.
-
-    It lies under the shared folder the session names in
-    ``spark.checkpoint.dir``, so every executor can reach it. A session
-    without that setting cannot run jobs that write intermediate tables.
-    """
+def _shared_dir(spark: SparkSession) -> str:
+    """The shared folder the session names in ``spark.checkpoint.dir``, so every executor can reach it."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that store tables need a folder shared by all executors"
         )
-    return f"{base.rstrip('/')}/gridlens/{name}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/gridlens"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for a job's written tables, below the session's shared folder."""
+    return f"{_shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def fixed_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder for what job ``name`` delivers from ``tables_dir``: always the same, so a rerun replaces the delivery before it."""
+    return f"{_shared_dir(spark)}/{name}/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.sources.text_files import file_fault, file_records, overfull, with_layout
+
 # Columns of one timing log file.
 RUN_LOG_FILE_SCHEMA = T.StructType(
     [
@@ -58,3 +60,19 @@ def unread_files(spark: SparkSession, folder: str, logs: DataFrame, glob: str =
     # projection of the path alone would let a file with other columns pass.
     read = logs.filter(F.col("query_name").isNotNull()).select("file_name").distinct()
     return listed.join(read, "file_name", "left_anti")
+
+
+def judged_logs(files: DataFrame) -> DataFrame:
+    """Log files held as text (``file_name``, ``content``), each with the ``reason`` why it is unreadable, or null.
+
+    A file is unreadable as a whole without text, without one of the log columns, or with a record that has more fields than the header.
+    """
+    laid_out = with_layout(files, RUN_LOG_FILE_SCHEMA.fieldNames())
+    return laid_out.withColumn("reason", F.coalesce(file_fault(), F.when(overfull(), F.lit("record with too many fields"))))
+
+
+def logs_from_text(judged: DataFrame) -> DataFrame:
+    """The records of readable ``judged_logs`` as one table with ``file_name``; a value that does not cast is null."""
+    fields = RUN_LOG_FILE_SCHEMA.fields
+    records = file_records(judged.where("reason is null"), [f.name for f in fields], ["file_name"])
+    return records.select("file_name", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])

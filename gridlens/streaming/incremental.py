@@ -4,14 +4,16 @@ Each day's raw rows (by UTC date of ``ingested_at``) are merged as one
 batch: new readings are stored (see ``gridlens.streaming.store``), their
 sums, counts, minima and maxima per (country, year) are stored as that
 day's partial state, and the day is recorded as done. A day already done
-is skipped, so running it again changes nothing. The yearly statistics
-are the fold of all partial states, which stays small: one row per
-(country, year) and day.
+is skipped, so running it again changes nothing. What a merge stored before it
+stopped midway has no done mark and is ignored, both when readings are compared
+and when states are read. The yearly statistics are the fold of all partial
+states, which stays small: one row per (country, year) and day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,10 @@ from pyspark.sql import types as T
 
 from gridlens.schemas import RAW_INGESTED_AT
 from gridlens.streaming.store import (
-    IDENTITY,
     STORE_SCHEMA,
     clean_arrivals,
     merge_batch,
+    new_readings,
     read_partitioned,
     write_batch_partitions,
 )
@@ -87,7 +89,7 @@ def partial_state(fresh: DataFrame) -> DataFrame:
 
 
 def _merge(spark: SparkSession, raw_rows: DataFrame, batch: int, days: DataFrame, base: str) -> None:
-    fresh = merge_batch(spark, raw_rows, batch, f"{base}/readings")
+    fresh = merge_batch(spark, raw_rows, batch, f"{base}/readings", marks=f"{base}/done")
     write_batch_partitions(partial_state(fresh), f"{base}/state", ("batch",))
     fresh.unpersist()
     # Recorded last: a batch that failed before this point is simply run again.
@@ -112,34 +114,34 @@ def apply_history(spark: SparkSession, raw: DataFrame, base: str) -> None:
 
     Each day gets its own state rows and done mark, as if the days were merged one
     by one in date order: a reading counts for the first day that delivered it.
-    All are stored under the number of the newest day, so that a long history needs few files.
+    All are stored under one number of this run's own, so that a long history needs few files.
     """
     done = done_days(spark, base)
     merged = [] if done is None else [batch_number(r.day) if r.day else 0 for r in done.select("day").collect()]
     rows = raw.filter(~day_batch().isin(merged)) if merged else raw
-    newest = rows.agg(F.max(day_batch())).first()[0]
-    if newest is None:
+    if rows.isEmpty():
         return
-    fresh = clean_arrivals(rows, day_batch())
-    stored = read_partitioned(spark, f"{base}/readings", STORE_SCHEMA)
-    if stored is not None:
-        known = stored.filter(F.col("batch") != newest).select(*IDENTITY)
-        fresh = fresh.join(known, [fresh[c].eqNullSafe(known[c]) for c in IDENTITY], "left_anti")
-    fresh = fresh.select(*STORE_SCHEMA.fieldNames()).persist()
+    batch = time.time_ns() // 1000
+    number = F.lit(batch).cast("long")
+    arrivals = clean_arrivals(rows, day_batch()).persist()
+    fresh = new_readings(spark, arrivals, f"{base}/readings", batch, f"{base}/done").select(*STORE_SCHEMA.fieldNames()).persist()
     days = rows.select(ingest_day().alias("day")).distinct()
-    number = F.lit(newest).cast("long")
     by_month = fresh.withColumn("batch", number).hint("rebalance", "year", "month")
     write_batch_partitions(by_month, f"{base}/readings", ("year", "month", "batch"))
     write_batch_partitions(partial_state(fresh).withColumn("batch", number), f"{base}/state", ("batch",))
     fresh.unpersist()
+    arrivals.unpersist()
+    # Recorded last: until then nothing of this run counts.
     write_batch_partitions(days.withColumn("batch", number), f"{base}/done", ("batch",))
 
 
 def annual_stats_from_state(spark: SparkSession, base: str) -> DataFrame:
     """Yearly mean, minimum and maximum per (country, year) from all stored partial states."""
-    state = read_partitioned(spark, f"{base}/state", STATE_SCHEMA)
-    if state is None:
+    state, done = read_partitioned(spark, f"{base}/state", STATE_SCHEMA), done_days(spark, base)
+    if state is None or done is None:
         state = spark.createDataFrame([], STATE_SCHEMA)
+    else:
+        state = state.join(done.select("batch").distinct(), "batch", "left_semi")
     folded = state.groupBy("country", "year").agg(
         *[
             agg

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.operators.clean import is_valid_raw, with_parsed_time
 from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_per_key, utc_instant
-from gridlens.schemas import RAW_INGESTED_AT, SOURCE_SCHEMA
-from gridlens.streaming.incremental import day_batch
+from gridlens.schemas import RAW_COUNTRY, RAW_INGESTED_AT, SOURCE_SCHEMA
+from gridlens.streaming.incremental import day_batch, ingest_day
 from gridlens.streaming.store import (
     STORE_SCHEMA,
     in_months,
@@ -351,11 +351,15 @@ def _hour_start_us(ts: str = "ts"):
     return F.unix_micros(utc_instant(F.col(ts)))
 
 
+def _came_late(late_after_seconds: int):
+    close_us = _hour_start_us() + F.lit((3600 + late_after_seconds) * MICROS)
+    return F.unix_micros(F.col(RAW_INGESTED_AT)) > close_us
+
+
 def split_on_time(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> tuple[DataFrame, DataFrame]:
     """Raw rows that are valid and on time, and valid rows that came after their hour closed."""
     parsed = with_parsed_time(raw).filter(is_valid_raw())
-    close_us = _hour_start_us() + F.lit((3600 + late_after_seconds) * MICROS)
-    on_time = F.unix_micros(F.col(RAW_INGESTED_AT)) <= close_us
+    on_time = ~_came_late(late_after_seconds)
     return parsed.filter(on_time).drop("ts"), parsed.filter(~on_time).drop("ts")
 
 
@@ -453,7 +457,7 @@ def _correct_closed_hours(spark: SparkSession, fresh: DataFrame, base: str, batc
     if not reopened.isEmpty():
         months = [(r.year, r.month) for r in reopened.select("year", "month").distinct().collect()]
         stored = read_partitioned(spark, f"{base}/on_time", STORE_SCHEMA).filter(in_months(months))
-        rows = stored.join(F.broadcast(reopened.select("country", "ts")), ["country", "ts"], "left_semi")
+        rows = stored.join(reopened.select("country", "ts"), ["country", "ts"], "left_semi")
         corrected = hourly_means(rows).withColumn("batch", F.lit(batch).cast("long"))
         write_batch_partitions(corrected, f"{base}/hourly_corrections", ("batch",))
     reopened.unpersist()
@@ -509,3 +513,47 @@ def hourly_result(spark: SparkSession, base: str) -> DataFrame:
 def late_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows set aside because they arrived after their hour had closed."""
     return spark.read.parquet(f"{base}/late")
+
+
+# --------------------------------------------------------------------------
+# How much of each day's arrivals is late
+
+ARRIVALS_SCHEMA = "country string, arrival_date date, rows bigint, late_rows bigint, batch bigint"
+
+
+def start_late_counts(
+    spark: SparkSession,
+    landing: str,
+    base: str,
+    late_after_seconds: int = LATE_AFTER_SECONDS,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Count valid and late rows per country and day of arrival into ``base/arrivals``; late rows go to ``base/late``.
+
+    Both are written under the batch number, so a batch that runs again after a stop replaces its own
+    counts. Progress is kept in ``base/_checkpoints/arrivals``.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("long")
+        valid = with_parsed_time(batch).filter(is_valid_raw()).withColumn("late", _came_late(late_after_seconds)).persist()
+        write_batch_partitions(valid.filter("late").drop("ts", "late").withColumn("batch", number), f"{base}/late", ("batch",))
+        counts = valid.groupBy(F.col(RAW_COUNTRY).alias("country"), ingest_day().alias("arrival_date")).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows")
+        )
+        write_batch_partitions(counts.withColumn("batch", number), f"{base}/arrivals", ("batch",))
+        valid.unpersist()
+
+    writer = arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each)
+    return _start(writer, f"{base}/_checkpoints/arrivals", available_now, interval)
+
+
+def late_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, late rows and their share per (country, arrival_date), over all batches so far."""
+    counts = read_partitioned(spark, f"{base}/arrivals", ARRIVALS_SCHEMA)
+    if counts is None:
+        counts = spark.createDataFrame([], ARRIVALS_SCHEMA)
+    total = counts.groupBy("country", "arrival_date").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
+    return total.withColumn("late_share", F.col("late_rows") / F.col("rows"))

@@ -10,6 +10,10 @@ same partitions with the same rows instead of adding them twice.
 Stored readings are partitioned by (year, month, batch). A merge compares
 new rows only with the months it touches, so its cost follows the batch,
 not the history.
+
+A job that records finished batches in a table of its own passes that table as
+``marks``. Rows of batches that it does not name come from merges that stopped
+midway; they are neither compared with nor read.
 """
 
 from __future__ import annotations
@@ -43,7 +47,7 @@ STORE_SCHEMA = T.StructType(
 IDENTITY = ("ts", "country", "carbon_intensity", "cfe", "intensity_note", "cfe_note")
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """A partitioned table with a declared schema, or ``None`` if nothing is stored yet."""
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -53,6 +57,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
         return None
 
 
+def read_finished(spark: SparkSession, store: str, marks: str | None) -> DataFrame | None:
+    """The stored readings, with ``marks`` only those of batches named there."""
+    stored = read_partitioned(spark, store, STORE_SCHEMA)
+    if stored is None or marks is None:
+        return stored
+    finished = read_partitioned(spark, marks, T.StructType([STORE_SCHEMA["batch"]]))
+    return None if finished is None else stored.join(finished.distinct(), "batch", "left_semi")
+
+
 def write_batch_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace exactly the partitions ``df`` has rows for; others are left alone."""
     (
@@ -88,27 +101,20 @@ def clean_arrivals(raw: DataFrame, batch: Column | None = None) -> DataFrame:
     return calendar_parts(flat.groupBy(*IDENTITY).agg(F.min("batch").alias("batch")))
 
 
-# Largest batch, in rows, that is broadcast to the history it is compared
-# with; larger batches are compared with a shuffled join instead.
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
 def in_months(months: list[tuple[int, int]]):
     """True for rows of the listed (year, month) partitions."""
     return (F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in months])
 
 
-def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: int) -> DataFrame:
-    """Cleaned arrivals of ``batch`` whose identity is not stored by another batch.
+def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: int, marks: str | None = None) -> DataFrame:
+    """Cleaned arrivals of ``batch`` whose identity is not stored by another (finished) batch.
 
-    Only the (year, month) partitions and days the arrivals touch are read. When the
-    batch is small enough (checked by counting it) it is broadcast: the
-    history is scanned once, without a shuffle, to find which arriving
-    identities it already holds, and those are removed. Rows the same batch
-    stored in an earlier attempt are ignored, so the answer does not change
+    Only the (year, month) partitions and days the arrivals touch are read. The history is first
+    narrowed to identities that arrive again, which Spark does without moving it when the
+    batch is small. Rows the same batch stored in an earlier attempt are ignored, so the answer does not change
     when a batch runs again.
     """
-    stored = read_partitioned(spark, store, STORE_SCHEMA)
+    stored = read_finished(spark, store, marks)
     if stored is None:
         return arrivals
     touched = [(r.year, r.month, r.day) for r in arrivals.select("year", "month", "day").distinct().collect()]
@@ -119,20 +125,14 @@ def new_readings(spark: SparkSession, arrivals: DataFrame, store: str, batch: in
     keys = ("year", "month", *IDENTITY)
     # Months prune partitions; days let the scan skip row groups, which are
     # written in time order.
-    history = (
-        stored.filter(in_months(months) & (F.col("batch") != batch) & F.col("day").isin(days)).select(*keys)
-    )
+    history = stored.filter(in_months(months) & (F.col("batch") != batch) & F.col("day").isin(days)).select(*keys)
     arriving = arrivals.select(*keys)
-    if arrivals.count() <= BROADCAST_BATCH_ROWS:
-        known = history.join(F.broadcast(arriving), [history[c].eqNullSafe(arriving[c]) for c in keys], "left_semi")
-        known = F.broadcast(known)
-    else:
-        known = history
+    known = history.join(arriving, [history[c].eqNullSafe(arriving[c]) for c in keys], "left_semi")
     return arrivals.join(known, [arrivals[c].eqNullSafe(known[c]) for c in keys], "left_anti")
 
 
 def merge_batch(
-    spark: SparkSession, raw_batch: DataFrame, batch: int, store: str, quarantine_path: str | None = None
+    spark: SparkSession, raw_batch: DataFrame, batch: int, store: str, quarantine_path: str | None = None, marks: str | None = None
 ) -> DataFrame:
     """Merge one batch of arriving raw rows into the stored readings; return its new rows.
 
@@ -143,16 +143,16 @@ def merge_batch(
         rejected = quarantine(raw_batch).withColumn("batch", F.lit(batch).cast("long"))
         write_batch_partitions(rejected, quarantine_path, ("batch",))
     arrivals = clean_arrivals(raw_batch).persist()
-    fresh = new_readings(spark, arrivals, store, batch).withColumn("batch", F.lit(batch).cast("long"))
+    fresh = new_readings(spark, arrivals, store, batch, marks).withColumn("batch", F.lit(batch).cast("long"))
     fresh = fresh.select(*STORE_SCHEMA.fieldNames()).persist()
     write_batch_partitions(fresh.sortWithinPartitions("year", "month", "ts"), store, ("year", "month", "batch"))
     arrivals.unpersist()
     return fresh
 
 
-def stored_readings(spark: SparkSession, store: str) -> DataFrame:
+def stored_readings(spark: SparkSession, store: str, marks: str | None = None) -> DataFrame:
     """The stored readings in the readings layout."""
-    stored = read_partitioned(spark, store, STORE_SCHEMA)
+    stored = read_finished(spark, store, marks)
     if stored is None:
         return spark.createDataFrame([], T.StructType([f for f in STORE_SCHEMA.fields if f.name in READINGS_COLUMNS]))
     return stored.select(*READINGS_COLUMNS)

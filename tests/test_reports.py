@@ -34,6 +34,7 @@ CASES = [
     (reports.readings_sql_view, sql.ANNUAL_STATS_IT_SE, True),
     (reports.intensity_cfe_correlation, sql.INTENSITY_CFE_CORRELATION, True),
     (reports.cleanest_hours, sql.CLEANEST_HOURS, True),
+    (reports.rolling_year_trend, sql.ROLLING_YEAR_TREND, True),
 ]
 
 

@@ -8,10 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from conftest import assert_same_rows, duck_rows, spark_rows
 from gridlens.operators.clean import prepare
 from gridlens.operators.quality import keyed_deliveries, latest_per_key
 from gridlens.operators.stats import annual_stats, monthly_means
+from gridlens.plans.quality_sql import LATE_ROWS_BY_ARRIVAL
 from gridlens.schemas import SOURCE_SCHEMA
 from gridlens.streaming import incremental, jobs
 from gridlens.streaming.store import merge_batch, stored_readings
@@ -169,3 +170,37 @@ def test_hourly_stream_corrects_hours_when_files_land_out_of_order(spark, raw):
         ("Italy", dt.datetime(2021, 1, 1, 1)): (None, 1),
         ("Sweden", dt.datetime(2021, 3, 1, 0)): (5.0, 1),
     }
+
+
+@pytest.mark.parametrize("stops_after", ["readings", "state"])
+def test_interrupted_history_load_loses_nothing(spark, raw, monkeypatch, stops_after):
+    base = tempfile.mkdtemp()
+    write = incremental.write_batch_partitions
+
+    def fail_after(df, path, partition_by):
+        write(df, path, partition_by)
+        if path.endswith(f"/{stops_after}"):
+            raise RuntimeError("stopped")
+
+    early = raw.filter(F.col("ingested_at") < dt.datetime(2021, 1, 10, tzinfo=UTC))
+    monkeypatch.setattr(incremental, "write_batch_partitions", fail_after)
+    with pytest.raises(RuntimeError):
+        incremental.apply_history(spark, early, base)
+    monkeypatch.undo()
+    assert incremental.annual_stats_from_state(spark, base).count() == 0
+    incremental.apply_history(spark, raw, base)  # newer days have come meanwhile
+    found = spark_rows(incremental.annual_stats_from_state(spark, base))
+    assert_same_rows(found, spark_rows(annual_stats(prepare(raw))))
+
+
+def test_late_counts_survive_a_restart(spark, odd_dir):
+    base = tempfile.mkdtemp()
+    landing = f"{base}/landing"
+    rows = spark.read.parquet(f"{odd_dir}/grid_hourly.parquet")
+    cut = F.crc32("source_file") % 2 == 0
+    for part in (rows.filter(cut), rows.filter(~cut)):
+        part.repartition(3).write.mode("append").parquet(landing)
+        jobs.start_late_counts(spark, landing, f"{base}/out", max_files_per_trigger=2).awaitTermination()
+    counts = jobs.late_counts(spark, f"{base}/out")
+    assert_same_rows(spark_rows(counts), duck_rows(odd_dir, LATE_ROWS_BY_ARRIVAL))
+    assert jobs.late_rows(spark, f"{base}/out").count() == counts.agg(F.sum("late_rows")).first()[0]
