@@ -49,18 +49,17 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-_BY_FINGERPRINT = {fingerprint(paths): name for name, (paths, _) in LAYOUTS.items()}
-_KNOWN = {p for paths, _ in LAYOUTS.values() for p in paths}
+_FINGERPRINTS = {name: fingerprint(paths) for name, (paths, _) in LAYOUTS.items()}
 
 
 def canonical_turns(table: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """Turns (id, turn, role, text) of a table in any known layout.
 
-    Columns that no layout names are ignored. An unknown layout is an error. A null role or text
-    becomes empty; a null or empty list of messages has no turns.
+    Columns that the layout does not name are ignored; of several layouts whose fields are all there, the first in ``LAYOUTS`` counts.
+    An unknown layout is an error. A null role or text becomes empty; a null or empty list of messages has no turns.
     """
-    paths = [p for p in field_paths(table.schema) if p in _KNOWN]
-    name = _BY_FINGERPRINT.get(fingerprint(paths))
+    paths = field_paths(table.schema)
+    name = next((n for n, known in _FINGERPRINTS.items() if fingerprint(p for p in paths if p in LAYOUTS[n][0]) == known), None)
     if name is None:
         raise ValueError(f"no chat layout has the fields {sorted(paths)}")
     turns = LAYOUTS[name][1]

@@ -136,20 +136,21 @@ class CrossParser:
 def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES) -> CrossParser:
     """Fit on (id, text, lang) rows.
 
-    The sample is bounded: of each language the ``sample_docs`` rows with the
-    smallest hash of their id, joined and cut at ``sample_bytes`` characters.
-    Only ids are ranked, so no text moves but the sample's.
+    The sample is bounded: of each language up to ``sample_docs`` whole texts, chosen by length such that together they come
+    near ``sample_bytes`` characters, ties by a hash of the id. Long texts are taken only where a language has no others, and then
+    no further one once the sample is full. Only ids and lengths are ranked, so no text moves but the sample's.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    ranked = known.select("id", "lang", F.xxhash64("id").alias("draw"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
-    ids = [r.id for r in ranked.withColumn("n", first).where(F.col("n") <= sample_docs).select("id").collect()]
+    size = F.length("text")
+    ranked = known.select("id", "lang", size.alias("size"), F.abs(size - sample_bytes // sample_docs).alias("off"), F.xxhash64("id").alias("draw"))
+    order = Window.partitionBy("lang").orderBy("off", "draw", "id")
+    first = ranked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
+    before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    ids = [r.id for r in first.withColumn("before", before).where((F.col("before") < sample_bytes) | (F.col("n") == 1)).select("id").collect()]
     texts: dict[str, list[str]] = {}
     for r in known.where(F.col("id").isin(ids)).orderBy(F.xxhash64("id"), "id", "text").collect():
         texts.setdefault(r.lang, []).append(r.text)
-    # Every document gives a share, so one long document cannot fill the sample.
-    share = {name: max(1, sample_bytes // len(parts)) for name, parts in texts.items()}
-    return CrossParser({name: " ".join(t[: share[name]] for t in parts) for name, parts in texts.items()})
+    return CrossParser({name: " ".join(parts) for name, parts in texts.items()})
 
 
 def identify(docs: DataFrame, parser: CrossParser, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
 BLOCK_WORDS = 128
 SHARDS = 64
 GROUP_DOCS = 100_000
@@ -134,19 +134,20 @@ def mix(
 
 
 def mixed_texts(docs: DataFrame, placed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with the words that the mix takes of them, words taken twice standing twice.
+    """The documents with the words that the mix takes of them, and a row of its own for each time a word is taken again.
 
-    A text taken once as a whole stays as it is; else its words are parted by single spaces. Documents of which
-    nothing is taken are left out. Other columns stay.
+    The k-th row of a document holds the words taken k times or more, each with the white space behind it, so a text taken as a whole
+    stays as it is. Documents of which nothing is taken are left out. Other columns stay.
     """
     runs = placed.groupBy("id", "first_word", "words").agg(F.count("*").alias("times"))
     taken = runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("first_word", "words", "times"))).alias("__runs"))
-    words = docs.join(taken.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id")).withColumn("__words", F.regexp_extract_all(F.col(text_col), F.lit(f"({WORD})"), 1))
-    whole = (F.aggregate("__runs", F.lit(0).cast("long"), lambda n, r: n + r["words"]) == F.size("__words")) & F.forall("__runs", lambda r: r["times"] == 1)
+    # White space before the first word belongs to it as well.
+    piece = rf"((?:\A{GAP})?{WORD}{GAP})"
+    words = docs.join(taken.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id")).withColumn("__words", F.regexp_extract_all(F.col(text_col), F.lit(piece), 1))
     passes = F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("__runs", lambda r: r["times"])))
     one = lambda k: F.transform(F.filter("__runs", lambda r: r["times"] >= k), lambda r: F.slice("__words", (r["first_word"] + 1).cast("int"), r["words"].cast("int")))
-    text = F.array_join(F.flatten(F.flatten(F.transform(passes, one))), " ")
-    return words.withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(text)).select(docs.columns)
+    texts = F.transform(passes, lambda k: F.array_join(F.flatten(one(k)), ""))
+    return words.withColumn("__texts", texts).drop("__words", "__runs").withColumn(text_col, F.explode("__texts")).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

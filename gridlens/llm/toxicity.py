@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from gridlens.llm.arrays import text_slices, word_hashes
 
 SAMPLE_DOCS = 12_000
-FEATURES = 512
 MIN_DOCS = 3
+MIN_ERRORS = 3.0
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,9 +34,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GradeModel:
-    """Weights of the most telling words and the thresholds between grades."""
+    """Weights of all telling words and the thresholds between grades.
 
-    def __init__(self, grades: np.ndarray, words: list[np.ndarray], penalty: float = 0.1, rounds: int = 400, rate: float = 0.5):
+    A word is telling if it stands in ``min_docs`` texts or more and their mean grade lies more than ``min_errors`` standard errors from the overall mean.
+    """
+
+    def __init__(
+        self, grades: np.ndarray, words: list[np.ndarray], penalty: float = 0.1, rounds: int = 400, rate: float = 0.5, min_docs: int = MIN_DOCS, min_errors: float = MIN_ERRORS
+    ):
         top = int(grades.max()) if len(grades) else 0
         row = np.repeat(np.arange(len(words)), [len(w) for w in words])
         every, place = np.unique(np.concatenate(words) if words else np.zeros(0, np.int64), return_inverse=True)
@@ -44,32 +49,31 @@ class GradeModel:
         n = np.bincount(place, minlength=len(every))
         spread = max(float(grades.std()) if len(grades) else 0, 1e-9)
         off = (np.bincount(place, grades[row], len(every)) - n * (grades.mean() if len(grades) else 0)) / (np.sqrt(np.maximum(n, 1)) * spread)
-        telling = np.argsort(-np.abs(off) * (n >= MIN_DOCS), kind="stable")[:FEATURES]
-        telling = np.sort(telling[np.abs(off[telling]) * (n[telling] >= MIN_DOCS) > 3])
+        telling = np.flatnonzero((np.abs(off) > min_errors) & (n >= min_docs))
         self.words = every[telling]
         self.weights, self.thresholds = np.zeros(len(telling)), np.zeros(top)
         if not top:
             return
         column = np.full(len(every), -1)
         column[telling] = np.arange(len(telling))
-        x = np.zeros((len(words), len(telling)), np.float32)
+        # The words of all texts as (text, word) pairs: a table of texts by words would be mostly empty.
         hit = column[place] >= 0
-        x[row[hit], column[place[hit]]] = 1
+        row, column = row[hit], column[place[hit]]
         share = np.array([((grades <= j).sum() + 0.5) / (len(grades) + 1) for j in range(top)])
         cut = np.log(share / (1 - share))
         w, speed_w, speed_c = self.weights, np.zeros(len(telling)), np.zeros(top)
-        curve = np.maximum(x.sum(axis=0), 1) / len(x)
+        curve = np.maximum(n[telling], 1) / len(words)
         for _ in range(rounds):
-            value = x @ w
+            value = np.bincount(row, w[column], len(words))
             edges = np.concatenate([[-np.inf], cut, [np.inf]])
             low, high = _sigmoid(edges[grades] - value), _sigmoid(edges[grades + 1] - value)
             low[grades == 0], high[grades == top] = 0, 1
             p = np.maximum(high - low, 1e-12)
-            step = x.T @ (1 - low - high) / len(x) + penalty * w / len(x)
+            step = (np.bincount(column, (1 - low - high)[row], len(telling)) + penalty * w) / len(words)
             up = np.bincount(grades, high * (1 - high) / p, top + 1)[:top]
             down = np.bincount(grades, low * (1 - low) / p, top + 1)[1:]
             speed_w = 0.9 * speed_w - rate * step / np.sqrt(curve)
-            speed_c = 0.9 * speed_c + rate * (up - down) / len(x)
+            speed_c = 0.9 * speed_c + rate * (up - down) / len(words)
             w = w + speed_w
             cut = np.maximum.accumulate(cut + speed_c)
         self.weights, self.thresholds = w, cut

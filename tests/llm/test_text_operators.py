@@ -143,8 +143,14 @@ def test_mix_meets_targets(docs, rows):
     assert {i: r.size for i, r in size.items()} == {i: len(words(t)) for i, t, *_ in rows}
     assert all(n <= 2 * size[i].size for i, n in taken.items())
     assert mixing.target_words([100, 100, 10], (3, 1, 2), 1.5, 2.0) == [200.0, 95.0, 20.0]
-    texts = {r.doc_id: r.text for r in mixing.mixed_texts(docs, placed).collect()}
-    assert {i: len(words(t)) for i, t in texts.items()} == taken
+    texts: dict = {}
+    for r in mixing.mixed_texts(docs, placed).collect():
+        texts.setdefault(r.doc_id, []).append(r.text)
+    assert {i: sum(len(words(t)) for t in told) for i, told in texts.items()} == taken
+    given = {i: t for i, t, *_ in rows}
+    # A text taken whole stays as it is; a second pass is a row of its own.
+    assert all(t == given[i] for i, told in texts.items() for t in told if len(words(t)) == size[i].size)
+    assert any(len(told) == 2 for told in texts.values())
     assert sorted(placed.collect()) == sorted(mixing.mix(docs, block_words=16)[1].collect())
 
 
@@ -231,6 +237,8 @@ def test_chat_layouts_give_the_same_turns(spark):
         assert [tuple(t) for t in row.turns] == [("user", said), ("assistant", said)]
         start, length = row.loss_spans[0]
         assert row.formatted[start - 1 : start - 1 + length] == row.formatted.split("[/ROLE]")[2][: -len("</s>")]
+    extra = tables[0].selectExpr("*", "'x' as input", "'x' as output", "'x' as prompt", "'x' as response")
+    assert chat.canonical_turns(extra).collect() == chat.canonical_turns(tables[0]).collect()
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.range(1).withColumnRenamed("id", "conv_id"))
 
@@ -283,5 +291,21 @@ def test_pipeline_keeps_documents_with_repeated_or_missing_ids(spark):
     assert found == sorted([(1, long), (2, "ab cd"), (3, other), (3, "ef gh"), (None, "ij kl"), (4, copy)], key=str)
 
 
+def test_last_stages_keep_line_breaks_and_give_repeats_rows_of_their_own(spark, tmp_path):
+    # Source b is small, so its texts are taken twice.
+    given = {i: (f" {prose(200 + i, 150)}\n\n{prose(300 + i, 150)}\t.", "a" if i < 20 else "b") for i in range(24)}
+    rows = [(i, t, s, "xx", len(t), i) for i, (t, s) in given.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, row_id long")
+    mixed = stored(corpus_pipeline.mixed_to_targets(spark, docs, ""))
+    told: dict = {}
+    for r in mixed.collect():
+        told.setdefault(r.doc_id, []).append(r.text)
+        assert r.n_chars == len(r.text) and r.text in given[r.doc_id][0] or len(words(r.text)) < 300
+    assert any(texts == [given[i][0]] * 2 for i, texts in told.items())
+    tokens = corpus_pipeline.token_ids(spark, mixed, "").collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in tokens) == sorted((r.doc_id, len(r.ids)) for r in tokens)
+    assert sorted(r.doc_id for r in tokens) == sorted(i for i, texts in told.items() for _ in texts)
+
+
 def test_pipeline_keeps_unlabelled_documents(spark):
     assert prepared(spark, [(1, "ab cd", "s", None, 5), (2, "12", "s", None, 2), (3, None, "s", None, 0)]) == [(1, "ab cd")]
