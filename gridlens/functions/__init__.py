@@ -1,6 +1,6 @@
 """Column functions: time parsing, calendar parts, labels and series times."""
 
-from gridlens.functions.labels import array_to_columns, code_or_name, country_code, file_tag, normalize_label
+from gridlens.functions.labels import array_to_columns, code_or_name, file_tag, mapped, normalize_label
 from gridlens.functions.text import double_text
 from gridlens.functions.timeparts import (
     calendar_parts,
@@ -12,10 +12,10 @@ from gridlens.functions.timeparts import (
 __all__ = [
     "array_to_columns",
     "calendar_parts",
-    "country_code",
     "code_or_name",
     "double_text",
     "file_tag",
+    "mapped",
     "normalize_label",
     "parse_utc_time",
     "period_start",

@@ -30,12 +30,12 @@ def code_or_name(code: Column, name: Column) -> Column:
     return F.coalesce(code, name)
 
 
-def country_code(col: Column, mapping: Mapping[str, str]) -> Column:
-    """The code ``mapping`` gives a country name; names it does not list stay unchanged."""
+def mapped(col: Column, mapping: Mapping[str, str]) -> Column:
+    """What ``mapping`` gives for a text, such as a country's code; texts it does not list stay unchanged."""
     if not mapping:
         return col
-    codes = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
-    return F.coalesce(codes[col], col)
+    known = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
+    return F.coalesce(known[col], col)
 
 
 def array_to_columns(df: DataFrame, col: str, names: Sequence[str]) -> DataFrame:

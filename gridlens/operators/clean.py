@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.timeparts import calendar_parts, parse_utc_time
 from gridlens.schemas import (
+    METRICS,
     RAW_CFE,
     RAW_COUNTRY,
     RAW_INGESTED_AT,
@@ -100,12 +101,8 @@ def valid_raw_rows(raw: DataFrame) -> DataFrame:
 
 def readings_from_valid(valid: DataFrame) -> DataFrame:
     """Flatten valid raw rows (with ``ts``) into the readings layout."""
-    flat = valid.select(
-        F.col("ts"),
-        F.col(RAW_COUNTRY).alias("country"),
-        F.col(RAW_INTENSITY).getField("member0").alias("carbon_intensity"),
-        F.col(RAW_CFE).getField("member0").alias("cfe"),
-    )
+    names = {"ts": "ts", RAW_COUNTRY: "country", RAW_INTENSITY: "carbon_intensity", RAW_CFE: "cfe"}
+    flat = select_rename(unwrap_union(valid, [RAW_INTENSITY, RAW_CFE]), names)
     return calendar_parts(flat).select(*READINGS_COLUMNS)
 
 
@@ -119,10 +116,8 @@ def prepare(raw: DataFrame, drop_invalid: bool = False) -> DataFrame:
     is not a number are dropped too.
     """
     valid = valid_raw_rows(raw.select(RAW_TIME, RAW_COUNTRY, RAW_INTENSITY, RAW_CFE))
-    readings = readings_from_valid(valid.dropDuplicates(list(READING_IDENTITY)))
-    if drop_invalid:
-        readings = readings.filter(F.col("carbon_intensity").isNotNull() & F.col("cfe").isNotNull())
-    return readings
+    readings = readings_from_valid(dedup_rows(valid, READING_IDENTITY))
+    return drop_incomplete(readings, METRICS) if drop_invalid else readings
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

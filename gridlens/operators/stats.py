@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators.clean import filter_countries
+from gridlens.functions.labels import array_to_columns
+from gridlens.operators.clean import filter_cohort, filter_countries
 from gridlens.schemas import METRIC_LABELS, METRICS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -94,7 +95,7 @@ def cohort_means(
 ) -> DataFrame:
     """One mean of ``metric`` per listed country for ``year``; countries without a value drop out."""
     return (
-        readings.filter(F.col("country").isin(list(countries)) & (F.col("year") == year))
+        filter_cohort(readings, countries, year)
         .groupBy("country")
         .agg(F.avg(metric).alias(f"mean_{metric}"))
         .filter(F.col(f"mean_{metric}").isNotNull())
@@ -109,7 +110,7 @@ def cohort_coverage(
     spark = readings.sparkSession
     names = spark.createDataFrame([(c,) for c in countries], "country string")
     counts = (
-        readings.filter(F.col("country").isin(list(countries)) & (F.col("year") == year))
+        filter_cohort(readings, countries, year)
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("readings"), F.count(metric).alias("non_null_values"))
     )
@@ -133,13 +134,18 @@ def group_annual_stats(
     ``groups`` maps ``country`` to ``group_col``; readings whose country has
     no match are left out. ``countries`` counts the distinct matched countries.
     """
-    pooled = readings.join(groups.select("country", group_col), "country", "inner")
+    parts = [agg for m in metrics for agg in (F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}"), F.min(m).alias(f"min_{m}"), F.max(m).alias(f"max_{m}"))]
+    by_country = readings.groupBy("country", "year").agg(*parts)
+    # Only one row for each country and year is joined.
     keys = [group_col, "year"]
-    return (
-        pooled.groupBy(*keys)
-        .agg(F.countDistinct("country").alias("countries"), *min_mean_max(metrics))
-        .orderBy(*keys)
-    )
+    whole = [
+        agg
+        for m in metrics
+        for agg in (
+            F.when(F.sum(f"n_{m}") > 0, F.sum(f"sum_{m}") / F.sum(f"n_{m}")).alias(f"avg_{m}"), F.min(f"min_{m}").alias(f"min_{m}"), F.max(f"max_{m}").alias(f"max_{m}")
+        )
+    ]
+    return by_country.join(groups.select("country", group_col), "country").groupBy(*keys).agg(F.countDistinct("country").alias("countries"), *whole).orderBy(*keys)
 
 
 def stack_metrics(
@@ -163,17 +169,18 @@ def quantiles_discrete(df: DataFrame, keys: Sequence[str], col: str, probs: Sequ
     """
     names = [_prob_name(p) for p in probs]
     q = F.percentile_approx(col, list(probs), APPROX_ACCURACY)
-    return (
-        df.filter(F.col(col).isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.count(col).alias("n"),
-            F.min(col).alias("min"),
-            q.alias("_q"),
-            F.max(col).alias("max"),
-        )
-        .select(*keys, "n", "min", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "max")
+    summary = df.filter(F.col(col).isNotNull()).groupBy(*keys).agg(
+        F.count(col).alias("n"), F.min(col).alias("min"), q.alias("_q"), F.max(col).alias("max")
     )
+    return array_to_columns(summary, "_q", names).select(*keys, "n", "min", *names, "max")
+
+
+def _equal_widths(values: DataFrame, keys: Sequence[str], name: str, parts: int) -> DataFrame:
+    """Number the ``parts`` equal pieces of each group's range of ``_v``, from 0 to ``parts``."""
+    ends = values.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    step = F.floor((F.col("_v") - F.col("_min")) / F.nullif(F.col("_max") - F.col("_min"), F.lit(0)) * parts)
+    return values.join(ends, same).select(*values.columns, F.coalesce(step, F.lit(0)).alias(name))
 
 
 def quantiles_linear(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float] = QUARTILES) -> DataFrame:
@@ -182,8 +189,9 @@ def quantiles_linear(df: DataFrame, keys: Sequence[str], col: str, probs: Sequen
     No group has to fit in one task:
 
     1. rows are counted per (group, value), so repeated values cost one row;
-    2. every group's range of values is cut into blocks of equal width, a
-       pure function of the value, so a large group spans many tasks;
+    2. every group's range of values is cut into blocks of equal width, and each
+       of those once more by its own range, so a large group spans many tasks even
+       if an outlier stretches its range; both cuts depend on the values only;
     3. each block gets running counts in its own window
        task, and the small table of block totals gives each block's offset;
     4. only the values next to each wanted position, and the extremes, are kept.
@@ -196,10 +204,8 @@ def quantiles_linear(df: DataFrame, keys: Sequence[str], col: str, probs: Sequen
         .groupBy(*keys, F.col(col).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ends = counted.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
-    step = F.floor((F.col("_v") - F.col("_min")) / F.nullif(F.col("_max") - F.col("_min"), F.lit(0)) * parts)
-    blocks = counted.join(ends, same).select(*keys, "_v", "_c", F.coalesce(step, F.lit(0)).alias("_pid"))
+    cut = _equal_widths(_equal_widths(counted, keys, "_wide", parts), [*keys, "_wide"], "_narrow", parts)
+    blocks = cut.select(*keys, "_v", "_c", (F.col("_wide") * (parts + 1) + F.col("_narrow")).alias("_pid"))
     block = Window.partitionBy(*keys, "_pid")
     running = blocks.select(
         *keys,

@@ -9,12 +9,12 @@ of input tables; a rerun replaces it.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import series
+from gridlens.operators.rank import union_all
 from gridlens.plans.delivery import deliver
 from gridlens.plans.readings import countries
 from gridlens.plans.storage import REPORT_ORDER, four_reports, prepare_readings
@@ -46,4 +46,4 @@ def refresh_dashboards(
         )
         for panel, (report, tags, fields) in PANELS.items()
     ]
-    return reduce(DataFrame.unionByName, shown).distinct().orderBy("panel", "country", "time", "field")
+    return union_all(*shown).distinct().orderBy("panel", "country", "time", "field")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.operators.rank import sort_result
 from gridlens.operators.stats import year_on_year
 from gridlens.plans.readings import raw_readings
 from gridlens.sources.files import load_table, work_dir
@@ -26,12 +27,12 @@ def load_delivered_files(spark: SparkSession, tables_dir: str, base: str | None
 def source_file_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct headers of delivered files, how many files have each, and the needed columns that each one lacks."""
     files = with_layout(load_table(spark, tables_dir, "grid_files"), KEPT_COLUMNS, underscored)
-    return (
+    layouts = (
         files.groupBy("header", F.col("fields").alias("columns"), "missing")
         .agg(F.count(F.lit(1)).alias("files"), F.min("delivered_at").alias("first_delivered_at"), F.max("delivered_at").alias("last_delivered_at"))
         .select("header", "files", "columns", "missing", (F.size("missing") == 0).alias("loadable"), "first_delivered_at", "last_delivered_at")
-        .orderBy(F.desc("files"), "header")
     )
+    return sort_result(layouts, ["files", "header"], [False, True])
 
 
 def roll_in_new_year(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:

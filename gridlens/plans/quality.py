@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import clean, quality, revisions
+from gridlens.operators.rank import top_k
 from gridlens.plans.readings import countries, raw_readings, zones
 from gridlens.sources import files
 
@@ -45,6 +47,13 @@ def annual_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.annual_revisions(deliveries, zones(spark, tables_dir)).orderBy("country", "year")
 
 
+def largest_restatements(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` zone-hours whose carbon intensity a later delivery changed most, for checking their feeds first."""
+    changed = restatement_changes(spark, tables_dir)
+    moved = changed.withColumn("change", F.abs(F.col("current_carbon_intensity") - F.col("first_carbon_intensity")))
+    return top_k(moved, "change", k, ties=("zone_id", "ts")).select("zone_id", "ts", "change", "first_carbon_intensity", "current_carbon_intensity", "last_ingested_at")
+
+
 def local_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of both measures by local hour of day, using each zone's own time zone."""
     return quality.local_hourly_profile(

@@ -229,3 +229,10 @@ timed AS (
 SELECT country, arrival_date, count(*) AS rows, count(*) FILTER (late) AS late_rows, count(*) FILTER (late) / count(*) AS late_share
 FROM timed GROUP BY ALL
 """
+
+LARGEST_RESTATEMENTS = f"""
+SELECT zone_id, ts, abs(current_carbon_intensity - first_carbon_intensity) AS change, first_carbon_intensity, current_carbon_intensity, last_ingested_at
+FROM ({RESTATEMENT_CHANGES})
+ORDER BY change DESC NULLS LAST, zone_id, ts
+LIMIT 100
+"""

@@ -10,7 +10,6 @@ in ``member1``.
 
 from __future__ import annotations
 
-import csv
 import re
 from collections.abc import Mapping, Sequence
 
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.functions.labels import mapped
 from gridlens.operators.quality import require_schema
 from gridlens.schemas import (
     RAW_CFE,
@@ -31,6 +31,7 @@ from gridlens.schemas import (
     REQUIRED_RAW_SCHEMA,
 )
 from gridlens.sources.files import write_parquet
+from gridlens.sources.text_files import file_records, underscored, with_layout
 
 # A plain decimal number, optionally signed and with an exponent.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -121,26 +122,10 @@ def ingest_csv(spark: SparkSession, paths: str | Sequence[str], headers: Sequenc
     return spark.read.parquet(dest)
 
 
-def file_headers(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """The header line of every CSV file under ``folder``: (file, header).
-
-    Lines are read with their position in the file's first split; the first
-    line of a file's split that starts at offset 0 is its header. One row
-    per file is kept, so only headers, not data, reach the result.
-    """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("value"),
-        )
-        .filter(F.col("_start") == 0)
-    )
-    return lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
+def text_of_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Every file under ``folder`` as one row: ``source_file`` and its whole ``content``."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    return reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias(RAW_SOURCE_FILE), F.col("value").alias("content"))
 
 
 def ingest_mixed_layouts(
@@ -153,22 +138,15 @@ def ingest_mixed_layouts(
 ) -> DataFrame:
     """Merge source CSV files with differing headers into one Parquet raw table (overwrite).
 
-    Files are grouped by header layout; each layout is read with its own
-    declared text schema, renamed to the raw names (with ``aliases``), and
-    all layouts are merged by column name. Only the distinct layouts and
-    their file lists come to the driver, never data rows.
+    Every file is read once, by its own header; ``aliases`` maps other names of the needed columns to
+    the raw ones. A column that a file lacks is null. Neither headers nor the list of files reach the driver.
     """
-    layouts = file_headers(spark, folder, glob).groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    parts = []
-    for layout in layouts:
-        headers = next(csv.reader([layout.header]))
-        parts.append(to_raw(read_source_csv(spark, layout.files, headers, null_value), aliases))
-    if not parts:
+    files = text_of_files(spark, folder, glob)
+    if files.isEmpty():
         raise ValueError(f"no source files matching {glob!r} under {folder}")
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    raw = keep_analysed_columns(merged)
-    write_parquet(raw, dest)
+    meant = {raw_column_name(old).lower(): raw_column_name(new).lower() for old, new in (aliases or {}).items()}
+    laid_out = with_layout(files, KEPT_COLUMNS, lambda name: mapped(underscored(name), meant))
+    rows = file_records(laid_out, KEPT_COLUMNS, null_value=null_value)
+    measures = {m: measure_struct(F.col(m)) for m in (RAW_INTENSITY, RAW_CFE)}
+    write_parquet(keep_analysed_columns(rows.withColumns(measures)), dest)
     return spark.read.parquet(dest)
-

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.operators.clean import coerce_numeric
 from gridlens.sources.text_files import file_fault, file_records, overfull, with_layout
 
 # Columns of one timing log file.
@@ -72,7 +73,8 @@ def judged_logs(files: DataFrame) -> DataFrame:
 
 
 def logs_from_text(judged: DataFrame) -> DataFrame:
-    """The records of readable ``judged_logs`` as one table with ``file_name``; a value that does not cast is null."""
+    """The records of readable ``judged_logs`` as one table with ``file_name``; those without a time or an executor count are left out."""
     fields = RUN_LOG_FILE_SCHEMA.fields
     records = file_records(judged.where("reason is null"), [f.name for f in fields], ["file_name"])
-    return records.select("file_name", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+    timed = coerce_numeric(records, ["execution_time_sec", "num_executors"])
+    return timed.select("file_name", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])

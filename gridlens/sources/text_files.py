@@ -56,12 +56,12 @@ def overfull() -> Column:
     return F.exists("lines", lambda line: F.size(csv_fields(line)) > F.col("fields"))
 
 
-def file_records(files: DataFrame, needed: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def file_records(files: DataFrame, needed: Sequence[str], keep: Sequence[str] = (), null_value: str = "") -> DataFrame:
     """One row per line after the header of ``with_layout`` files: ``keep``, ``record`` (from 1), ``line``, ``surplus`` and the needed columns.
 
-    ``surplus`` is how many fields the record has more than the header, negative if fewer. Empty and missing fields are null.
+    ``surplus`` is how many fields the record has more than the header, negative if fewer. Missing fields are null, and those holding ``null_value``.
     """
     rows = files.select(*keep, "fields", "places", F.posexplode("lines").alias("record", "line")).where("record > 0")
     parted = rows.withColumn("values", csv_fields(F.col("line")))
-    value = lambda i: F.nullif(F.get("values", F.col("places")[i] - 1), F.lit(""))
+    value = lambda i: F.nullif(F.get("values", F.col("places")[i] - 1), F.lit(null_value))
     return parted.select(*keep, "record", "line", (F.size("values") - F.col("fields")).alias("surplus"), *[value(i).alias(c) for i, c in enumerate(needed)])

@@ -7,7 +7,8 @@ import tempfile
 
 from conftest import assert_same_rows, spark_rows
 from gridlens.plans import storage
-from gridlens.sources.ingest import file_headers, ingest_csv, ingest_mixed_layouts, raw_column_name
+from gridlens.sources.ingest import ingest_csv, ingest_mixed_layouts, raw_column_name, text_of_files
+from gridlens.sources.text_files import with_layout
 
 HEADERS = [
     "Datetime (UTC)", "Country", "Zone Id", "Carbon intensity gCO₂eq/kWh (direct)",
@@ -49,7 +50,7 @@ def test_two_layouts_merge_by_meaning(spark):
     _write(f"{folder}/a.csv", HEADERS, ["2021-01-01 00:00:00,Italy,IT-Z1,300.5,40,1,x"])
     _write(f"{folder}/b/b.csv", ["zone_id", "cfe_percent", "datetime_utc", "country", "carbon_intensity_direct"],
            ["SE-Z1,99.5,2021-01-01 00:00:00,Sweden,12.25"])
-    headers = {os.path.basename(r.file): r.header for r in file_headers(spark, folder).collect()}
+    headers = {os.path.basename(r.source_file): r.header for r in with_layout(text_of_files(spark, folder), []).collect()}
     assert headers["b.csv"].startswith("zone_id,")
     aliases = {"zone_id": "Zone_Id", "cfe_percent": "Carbon_free_energy_percentage__CFE__",
                "datetime_utc": "Datetime__UTC_", "country": "Country",

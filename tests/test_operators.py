@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.functions import array_to_columns, country_code, parse_utc_time, period_start, year_epoch_millis
+from gridlens.functions import array_to_columns, mapped, parse_utc_time, period_start, year_epoch_millis
 from gridlens.operators import clean, rank, stats
 from gridlens.schemas import REQUIRED_RAW_SCHEMA
 
@@ -84,7 +84,7 @@ def test_small_operators(spark):
     assert clean.dedup_rows(df.union(df)).count() == 3
     renamed = clean.select_rename(df, {"v": "value", "c": "country"})
     assert renamed.columns == ["value", "country"]
-    coded = [r.k for r in df.select(country_code(F.col("c"), {"Italy": "IT"}).alias("k")).collect()]
+    coded = [r.k for r in df.select(mapped(F.col("c"), {"Italy": "IT"}).alias("k")).collect()]
     assert coded == ["IT", "Spain", "IT"]
     assert [r.n for r in rank.top_k(df, "n", k=2).collect()] == [2, 1]
     assert [r.n for r in rank.top_k(df, "n", k=1, descending=False).collect()] == [1]

@@ -21,6 +21,7 @@ CASES = [
     (plans.local_hourly_profile, sql.LOCAL_HOURLY_PROFILE),
     (plans.quarantine_invalid_rows, sql.QUARANTINE_INVALID_ROWS),
     (plans.latest_readings, sql.LATEST_READINGS_UPSERT),
+    (plans.largest_restatements, sql.LARGEST_RESTATEMENTS),
     (plans.annual_revision_report, sql.ANNUAL_REVISION_REPORT),
 ]
 

@@ -49,7 +49,7 @@ def test_exact_quantiles_of_a_hot_group_spread_over_partitions(spark):
     import numpy as np
     from pyspark.sql import functions as F
 
-    from gridlens.operators.stats import quantiles_linear
+    from gridlens.operators.stats import _equal_widths, quantiles_linear
 
     rng = np.random.default_rng(7)
     hot = rng.normal(300, 80, size=20000).round(3)
@@ -57,6 +57,11 @@ def test_exact_quantiles_of_a_hot_group_spread_over_partitions(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     spread = df.repartitionByRange(8, "g", "v").select(F.spark_partition_id().alias("p"), "g").filter("g = 'hot'")
     assert spread.select("p").distinct().count() > 1
+    rows.append(("hot", 1e9))  # an outlier that stretches the range
+    df = spark.createDataFrame(rows, "g string, v double")
+    counted = df.groupBy("g", df.v.alias("_v")).count()
+    cut = _equal_widths(_equal_widths(counted, ["g"], "_wide", 8), ["g", "_wide"], "_narrow", 8)
+    assert max(r["count"] for r in cut.groupBy("g", "_wide", "_narrow").count().collect()) < len(rows) / 2
     got = {r.g: r for r in quantiles_linear(df, ["g"], "v").collect()}
     values = np.array([v for g, v in rows if g == "hot"])
     expected = np.quantile(values, [0.25, 0.5, 0.75])
