@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.clean import filter_countries
-from gridlens.operators.stats import monthly_means
+from gridlens.operators.stats import MONTH_KEYS, means_by
 from gridlens.schemas import METRIC_LABELS, METRICS
 
 
@@ -51,7 +51,7 @@ def monthly_extremes(
     several lists. Ordered by country, then intensity high, intensity low,
     CFE high, CFE low, each by rank.
     """
-    months = monthly_means(readings, countries, metrics)
+    months = means_by(readings, MONTH_KEYS, countries, metrics)
     # One generated row per (metric, direction); "high" sorts by the negated mean.
     lists = F.array(
         *[

@@ -24,6 +24,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10000
 
 
+MONTH_KEYS = ("country", "year", "month")
+
+
 def min_mean_max(metrics: Sequence[str]) -> list:
     aggs = []
     for m in metrics:
@@ -51,17 +54,18 @@ def annual_stats(
     )
 
 
+def means_by(
+    readings: DataFrame, keys: Sequence[str], countries: Sequence[str] | None = None, metrics: Sequence[str] = METRICS
+) -> DataFrame:
+    """Mean of each metric per ``keys``, in no order: the form that further steps start from."""
+    return filter_countries(readings, countries).groupBy(*keys).agg(*[F.avg(m).alias(m) for m in metrics])
+
+
 def monthly_means(
     readings: DataFrame, countries: Sequence[str] | None = None, metrics: Sequence[str] = METRICS
 ) -> DataFrame:
     """Mean of each metric per (country, year, month), ordered by those keys."""
-    keys = ["country", "year", "month"]
-    return (
-        filter_countries(readings, countries)
-        .groupBy(*keys)
-        .agg(*[F.avg(m).alias(m) for m in metrics])
-        .orderBy(*keys)
-    )
+    return means_by(readings, MONTH_KEYS, countries, metrics).orderBy(*MONTH_KEYS)
 
 
 def hourly_profile(
@@ -72,12 +76,7 @@ def hourly_profile(
 ) -> DataFrame:
     """Mean of each metric per (``by``, UTC hour of day), over all dates."""
     keys = [*by, "hour"]
-    return (
-        filter_countries(readings, countries)
-        .groupBy(*keys)
-        .agg(*[F.avg(m).alias(m) for m in metrics])
-        .orderBy(*keys)
-    )
+    return means_by(readings, keys, countries, metrics).orderBy(*keys)
 
 
 def daily_means(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -93,13 +92,12 @@ def daily_means(readings: DataFrame, metrics: Sequence[str] = METRICS) -> DataFr
 def cohort_means(
     readings: DataFrame, countries: Sequence[str], year: int, metric: str = "carbon_intensity"
 ) -> DataFrame:
-    """One mean of ``metric`` per listed country for ``year``; countries without a value drop out."""
+    """One mean of ``metric`` per listed country for ``year``, in no order; countries without a value drop out."""
     return (
         filter_cohort(readings, countries, year)
         .groupBy("country")
         .agg(F.avg(metric).alias(f"mean_{metric}"))
         .filter(F.col(f"mean_{metric}").isNotNull())
-        .orderBy("country")
     )
 
 
@@ -277,7 +275,7 @@ def hourly_summary(
     ``codes`` (``country``, ``country_code``) a matched country is labelled
     by its code; others keep their name. Ordered by country, then metric.
     """
-    profile = hourly_profile(readings, countries, metrics)
+    profile = means_by(readings, ["country", "hour"], countries, metrics)
     long = stack_metrics(profile, ["country", "hour"], metrics).filter(F.col("value").isNotNull())
     # At most 24 means per group: sorting them in one array is bounded.
     grouped = long.groupBy("country", "metric").agg(F.sort_array(F.collect_list("value")).alias("_means"))

@@ -48,7 +48,8 @@ def daily_country_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_means_2024(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clustering input: each listed country's mean 2024 carbon intensity."""
-    return stats.cohort_means(readings(spark, tables_dir, years=[COHORT_YEAR]), COHORT_COUNTRIES, COHORT_YEAR)
+    means = stats.cohort_means(readings(spark, tables_dir, years=[COHORT_YEAR]), COHORT_COUNTRIES, COHORT_YEAR)
+    return means.orderBy("country")
 
 
 def cohort_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +187,7 @@ def top_k_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yoy_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year change of each country's monthly means."""
-    return rank.year_over_year(stats.monthly_means(readings(spark, tables_dir)))
+    return rank.year_over_year(stats.means_by(readings(spark, tables_dir), stats.MONTH_KEYS))
 
 
 def rolling_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
