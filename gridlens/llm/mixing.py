@@ -147,7 +147,8 @@ def mixed_texts(docs: DataFrame, placed: DataFrame, id_col: str = "doc_id", text
     passes = F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("__runs", lambda r: r["times"])))
     one = lambda k: F.transform(F.filter("__runs", lambda r: r["times"] >= k), lambda r: F.slice("__words", (r["first_word"] + 1).cast("int"), r["words"].cast("int")))
     texts = F.transform(passes, lambda k: F.array_join(F.flatten(one(k)), ""))
-    return words.withColumn("__texts", texts).drop("__words", "__runs").withColumn(text_col, F.explode("__texts")).select(docs.columns)
+    # Exploded at once: in a column of its own, Spark would part the text into words anew for every run.
+    return words.withColumn(text_col, F.explode(texts)).select(docs.columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
