@@ -17,6 +17,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +31,55 @@ RANGE_KEYS = 4_000_000
 BUCKET_DOCS = 20_000
 
 
+# Folders written inside each open ``only_last``, innermost last.
+_written: list[list[str]] = []
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder name where all executors can read and write: below the session's checkpoint folder."""
+    """A new folder name where all executors can read and write: below the session's checkpoint folder.
+
+    A session on one machine gets a folder of its own if it names none; on a cluster that is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         held = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = held.get() if held.isDefined() else tempfile.mkdtemp(prefix="gridlens-")
-        if not held.isDefined():
+        if held.isDefined():
+            root = held.get()
+        elif spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="gridlens-")
             spark.sparkContext.setCheckpointDir(root)
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set: intermediate tables need a folder shared by all executors")
     return os.path.join(root, f"text-{uuid.uuid4().hex}")
 
 
 def stored(table: DataFrame) -> DataFrame:
     """The table written as Parquet to the shared folder and read back: cuts lineage and fixes its rows."""
     folder = shared_folder(table.sparkSession)
+    if _written:
+        _written[-1].append(folder)
     table.write.option("compression", "zstd").parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+@contextmanager
+def only_last(spark: SparkSession) -> Iterator[None]:
+    """Of the tables that ``stored`` writes within, the last one stays and the others are removed; after an error all are."""
+    made: list[str] = []
+    _written.append(made)
+    kept: list[str] = []
+    try:
+        yield
+        kept = [made.pop()] if made else []
+    finally:
+        _written.pop()
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    if _written:
+        _written[-1].extend(kept)
+
+
 class Blocks:
     """Documents packed into a stored table: ``block``, ``ids``, ``marks``, ``offsets``, ``text``.
 

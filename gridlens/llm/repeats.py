@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.arrays import PAD, mix, unaligned
-from gridlens.llm.blocks import Blocks, ranges, rows_of, stored, unpack
+from gridlens.llm.blocks import Blocks, only_last, ranges, rows_of, stored, unpack
 from gridlens.llm.suffixes import suffix_order
 
 LENGTH = 200
@@ -363,7 +363,7 @@ the result before the blocks are closed. ``length`` is a multiple of 8, 48 or mo
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of the rest."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    with Blocks(docs, "doc_id", "text") as blocks:
+    with only_last(spark), Blocks(docs, "doc_id", "text") as blocks:
         rest = without_repeats(blocks, docs.schema["doc_id"].dataType.simpleString())
         removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
         return stored(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.arrays import mix, word_hashes
-from gridlens.llm.blocks import RANGE_KEYS, Blocks, ranges, rows_of, stored, unpack
+from gridlens.llm.blocks import RANGE_KEYS, Blocks, only_last, ranges, rows_of, stored, unpack
 
 # Marks of documents: scored only, counted, counted but held back from the estimates while weights are learnt.
 SCORED, COUNTED, HELD_BACK = 0, 1, 2
@@ -139,7 +139,7 @@ def score(docs: DataFrame, learn_from: Column, hold_back: Column, id_col: str =
     mark = F.when(yes(learn_from), F.when(yes(hold_back), HELD_BACK).otherwise(COUNTED)).otherwise(SCORED)
     kind = docs.schema[id_col].dataType.simpleString()
     shape = f"`{id_col}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    with Blocks(docs, id_col, text_col, mark) as blocks:
+    with only_last(docs.sparkSession), Blocks(docs, id_col, text_col, mark) as blocks:
         size = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
         asked = blocks.table.mapInArrow(_ask(max(1, -(-size // (4 * RANGE_KEYS)))), "part int, pair boolean, block long, keys binary, counted binary, held_back binary")
         told = stored(asked.groupBy("part", "pair").applyInArrow(_answer, "block long, part int, pair boolean, wide boolean, counted binary, every binary, seen long, seen_every long, distinct long"))

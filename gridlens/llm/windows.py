@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.arrays import hash_spans, mix, words
-from gridlens.llm.blocks import Blocks, rows_of, stored, unpack
+from gridlens.llm.blocks import Blocks, only_last, rows_of, stored, unpack
 
 LENGTH = 13
 RANGE_BYTES = 32_000_000  # of text for each range of fingerprints
@@ -193,6 +193,6 @@ def without_repeated_windows(blocks: Blocks, length: int = LENGTH, id_col: str =
 def document_window_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document stand in an earlier one as part of a repeated window, and a digest of the rest."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    with Blocks(docs, "doc_id", "text") as blocks:
+    with only_last(spark), Blocks(docs, "doc_id", "text") as blocks:
         removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
         return stored(without_repeated_windows(blocks).select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")))

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridlens.llm import bpe, chat, language, mixing, near_vectors, neighbours, repeats, scoring, similar, toxicity
-from gridlens.llm.blocks import Blocks, stored
+from gridlens.llm.blocks import Blocks, only_last, stored
 from gridlens.llm.components import components
 from gridlens.llm.suffixes import suffix_order
 
@@ -295,7 +295,7 @@ def test_last_stages_keep_line_breaks_and_give_repeats_rows_of_their_own(spark,
     # Source b is small, so its texts are taken twice.
     given = {i: (f" {prose(200 + i, 150)}\n\n{prose(300 + i, 150)}\t.", "a" if i < 20 else "b") for i in range(24)}
     rows = [(i, t, s, "xx", len(t), i) for i, (t, s) in given.items()]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, row_id long")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, corpus_row_id long")
     mixed = stored(corpus_pipeline.mixed_to_targets(spark, docs, ""))
     told: dict = {}
     for r in mixed.collect():
@@ -309,3 +309,28 @@ def test_last_stages_keep_line_breaks_and_give_repeats_rows_of_their_own(spark,
 
 def test_pipeline_keeps_unlabelled_documents(spark):
     assert prepared(spark, [(1, "ab cd", "s", None, 5), (2, "12", "s", None, 2), (3, None, "s", None, 0)]) == [(1, "ab cd")]
+
+
+def test_cut_passages_leave_whole_characters_only(spark):
+    passage = prose(40, 60)
+    # The letters before the passage share their last byte, so the cut parts them and they go; the replacement characters are the texts' own.
+    texts = [f"one � {prose(41, 9)} é{passage}", f"two � {prose(42, 9)} ũ{passage}"]
+    docs = spark.createDataFrame([(i, t, len(t), i) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long, corpus_row_id long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
+    assert found == {i: t[: -len(passage) - 1] for i, t in enumerate(texts)}
+
+
+def test_only_the_last_stored_table_outlives_its_block(spark):
+    paths = lambda df: [re.sub("^file:/*", "/", p.rsplit("/", 1)[0]) for p in df.inputFiles()]
+    with only_last(spark):
+        first = stored(spark.range(3))
+        with only_last(spark):
+            second = stored(first)
+            third = stored(second)
+        gone = paths(third)
+        result = stored(third)
+    assert result.count() == 3 and os.path.exists(paths(result)[0]) and not os.path.exists(gone[0])
+    with pytest.raises(ZeroDivisionError), only_last(spark):
+        gone = paths(stored(spark.range(3)))
+        1 / 0
+    assert not os.path.exists(gone[0])
