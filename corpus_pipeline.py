@@ -1,7 +1,7 @@
 """From raw documents to token ids, in stages.
 
 Every stage takes the documents that the one before kept and returns documents
-with the same columns, to which the first adds ``row_id``; the last returns their token ids. ``run`` writes each
+with the same columns, to which the first adds ``corpus_row_id`` (a column of that name is replaced); the last returns their token ids. ``run`` writes each
 stage's result before the next starts.
 """
 
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import bpe, language, mixing, repeats, similar
-from gridlens.llm.blocks import Blocks, stored
+from gridlens.llm.blocks import Blocks, only_last, stored
 
-ROW = "row_id"
+ROW = "corpus_row_id"
+# A whole UTF-8 character, as bytes written one per character, or else a byte that belongs to none.
+CHARACTER_OR_BYTE = r"([\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop repeated rows and the documents whose language cannot be told: no text, or no letter in it.
 
-    Rows with one id and text are one document. Each gets a ``row_id``, since ids can be missing or stand for several texts.
+    Rows with one id and text are one document. Each gets a ``corpus_row_id``, since ids can be missing or stand for several texts.
     """
     docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
     parser = language.learn(docs.select(F.col(ROW).alias("id"), "text", "lang"))
@@ -44,8 +46,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
     """Cut passages that stand in several places; documents of which nothing is left go."""
     with Blocks(docs, ROW, "text") as blocks:
         rest = repeats.without_repeats(blocks, docs.schema[ROW].dataType.simpleString(), id_col=ROW)
+        text = F.col("kept").cast("string")
         # A cut can part a character; its rest goes as well.
-        text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+        whole = F.regexp_replace(F.decode("kept", "ISO-8859-1"), CHARACTER_OR_BYTE, "$1")
+        text = F.when(F.is_valid_utf8(text), text).otherwise(F.encode(whole, "ISO-8859-1").cast("string"))
         rest = stored(rest.select(ROW, text.alias("text")))
     joined = docs.drop("text", "n_chars").join(rest.where(F.col("text").rlike(r"\S")), ROW)
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -76,6 +80,8 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of a folder of tables."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir))
+    with only_last(spark):
+        for _, stage in STAGES:
+            with only_last(spark):
+                docs = stored(stage(spark, docs, tables_dir))
     return docs
