@@ -31,7 +31,7 @@ from gridlens.schemas import (
     REQUIRED_RAW_SCHEMA,
 )
 from gridlens.sources.files import write_parquet
-from gridlens.sources.text_files import file_records, underscored, with_layout
+from gridlens.sources.text_files import parted_lines, underscored, with_layout
 
 # A plain decimal number, optionally signed and with an exponent.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -128,6 +128,28 @@ def text_of_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> Data
     return reader.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias(RAW_SOURCE_FILE), F.col("value").alias("content"))
 
 
+def lines_of_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Every line of the files under ``folder``, large files in several parts, each read by a task of its own.
+
+    Columns: ``source_file``, ``block`` (where the line's part of the file starts), ``place`` (unique, rising
+    within a part) and ``line``. Lines end in LF or CRLF.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n")
+    return reader.text(folder).select(
+        F.col("_metadata.file_path").alias(RAW_SOURCE_FILE),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file of ``lines_of_files``: ``source_file``, ``place`` and the line as ``content``."""
+    by_part = lines.groupBy(RAW_SOURCE_FILE, "block").agg(F.min("place").alias("place"))
+    places = by_part.groupBy(RAW_SOURCE_FILE).agg(F.min_by("place", "block").alias("place")).select("place")
+    return lines.join(F.broadcast(places), "place", "left_semi").select(RAW_SOURCE_FILE, "place", F.col("line").alias("content"))
+
+
 def ingest_mixed_layouts(
     spark: SparkSession,
     folder: str,
@@ -138,15 +160,19 @@ def ingest_mixed_layouts(
 ) -> DataFrame:
     """Merge source CSV files with differing headers into one Parquet raw table (overwrite).
 
-    Every file is read once, by its own header; ``aliases`` maps other names of the needed columns to
-    the raw ones. A column that a file lacks is null. Neither headers nor the list of files reach the driver.
+    Every file is read by its own header, its first line that is not blank; ``aliases`` maps other names of the needed
+    columns to the raw ones. A column that a file lacks is null. Files are read line by line, so their size does not
+    matter; only where each file has its columns, one small row for each, is sent to all tasks.
     """
-    files = text_of_files(spark, folder, glob)
-    if files.isEmpty():
+    lines = lines_of_files(spark, folder, glob)
+    if lines.isEmpty():
         raise ValueError(f"no source files matching {glob!r} under {folder}")
+    lines = lines.where(F.col("line").rlike(r"\S"))
     meant = {raw_column_name(old).lower(): raw_column_name(new).lower() for old, new in (aliases or {}).items()}
-    laid_out = with_layout(files, KEPT_COLUMNS, lambda name: mapped(underscored(name), meant))
-    rows = file_records(laid_out, KEPT_COLUMNS, null_value=null_value)
+    laid_out = with_layout(first_lines(lines), KEPT_COLUMNS, lambda name: mapped(underscored(name), meant))
+    layouts = laid_out.select(RAW_SOURCE_FILE, F.col("place").alias("header_place"), "fields", "places")
+    records = lines.join(F.broadcast(layouts), RAW_SOURCE_FILE).where("place != header_place")
+    rows = parted_lines(records, KEPT_COLUMNS, null_value=null_value)
     measures = {m: measure_struct(F.col(m)) for m in (RAW_INTENSITY, RAW_CFE)}
     write_parquet(keep_analysed_columns(rows.withColumns(measures)), dest)
     return spark.read.parquet(dest)

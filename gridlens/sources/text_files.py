@@ -62,6 +62,11 @@ def file_records(files: DataFrame, needed: Sequence[str], keep: Sequence[str] =
     ``surplus`` is how many fields the record has more than the header, negative if fewer. Missing fields are null, and those holding ``null_value``.
     """
     rows = files.select(*keep, "fields", "places", F.posexplode("lines").alias("record", "line")).where("record > 0")
+    return parted_lines(rows, needed, (*keep, "record"), null_value)
+
+
+def parted_lines(rows: DataFrame, needed: Sequence[str], keep: Sequence[str] = (), null_value: str = "") -> DataFrame:
+    """Part each ``line`` by the ``fields`` and ``places`` next to it: ``keep``, ``line``, ``surplus`` and the needed columns, as in ``file_records``."""
     parted = rows.withColumn("values", csv_fields(F.col("line")))
     value = lambda i: F.nullif(F.get("values", F.col("places")[i] - 1), F.lit(null_value))
-    return parted.select(*keep, "record", "line", (F.size("values") - F.col("fields")).alias("surplus"), *[value(i).alias(c) for i, c in enumerate(needed)])
+    return parted.select(*keep, "line", (F.size("values") - F.col("fields")).alias("surplus"), *[value(i).alias(c) for i, c in enumerate(needed)])

@@ -7,7 +7,7 @@ import tempfile
 
 from conftest import assert_same_rows, spark_rows
 from gridlens.plans import storage
-from gridlens.sources.ingest import ingest_csv, ingest_mixed_layouts, raw_column_name, text_of_files
+from gridlens.sources.ingest import ingest_csv, ingest_mixed_layouts, lines_of_files, raw_column_name, text_of_files
 from gridlens.sources.text_files import with_layout
 
 HEADERS = [
@@ -61,6 +61,27 @@ def test_two_layouts_merge_by_meaning(spark):
         ("Italy", 300.5, 40.0), ("Sweden", 12.25, 99.5)]
 
 
+def test_large_files_are_read_in_parts_by_their_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    # Made-up rows; the second file starts with a blank line, ends its lines in CRLF and repeats its header as a record.
+    _write(f"{folder}/a.csv", HEADERS, [f"2021-01-01 00:00:00,Italy,IT-Z1,{i},40,1,x" for i in range(3000)])
+    other = "Country,Carbon-free energy percentage (CFE%),Datetime (UTC),Carbon intensity gCO₂eq/kWh (direct)"
+    with open(f"{folder}/b.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n" + f"{other}\r\n" + "".join(f"Sweden,{i},2021-01-01 00:00:00,7\r\n" for i in range(3000)) + other)
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert lines_of_files(spark, folder).select("source_file", "block").distinct().count() > 10
+        got = ingest_mixed_layouts(spark, folder, f"{folder}/raw").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    values = lambda country, column: sorted(r[column].member0 for r in got if r.Country == country)
+    assert values("Italy", "Carbon_intensity_gCO_eq_kWh__direct_") == list(range(3000))
+    assert values("Sweden", "Carbon_free_energy_percentage__CFE__") == list(range(3000))
+    assert [r.Datetime__UTC_ for r in got if r.Country == "Country"] == ["Datetime (UTC)"]
+    assert len(got) == 6001
+
+
 def test_source_table_reduced_to_analysed_columns(spark, odd_dir):
     got = storage.ingest_source_files(spark, odd_dir, dest=tempfile.mkdtemp() + "/raw")
     raw = spark.read.parquet(f"{odd_dir}/grid_hourly.parquet")
