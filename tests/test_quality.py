@@ -51,3 +51,22 @@ def test_schema_check_reports_missing_and_mistyped_columns(spark, odd_dir):
     with pytest.raises(quality.SchemaMismatch):
         quality.require_schema(broken)
     assert quality.require_schema(raw) is raw
+
+
+def _raw(spark, rows):
+    """Made-up raw rows of (time, country, zone, intensity, CFE)."""
+    measure = "struct<member0: double, member1: string>"
+    schema = (f"Datetime__UTC_ string, Country string, Zone_Id string, "
+              f"Carbon_intensity_gCO_eq_kWh__direct_ {measure}, Carbon_free_energy_percentage__CFE__ {measure}")
+    return spark.createDataFrame([(t, c, z, (i, None), (f, None)) for t, c, z, i, f in rows], schema)
+
+
+def test_a_tasks_share_of_the_duplicate_report_stays_the_same(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 3)
+    first, second, third, fourth = (f"2021-01-01 0{h}:00:00" for h in range(4))
+    raw = _raw(spark, [(first, "Italy", "A", 1.0, 2.0), (first, "Italy", "A", 1.0, 2.0), (second, "Italy", "A", 1.0, None),
+                       (second, "Italy", "B", 1.0, 5.0), (third, "Italy", "A", None, None), (fourth, "Italy", "A", 1.0, 2.0),
+                       (fourth, "Italy", "B", 3.0, 2.0)])
+    report = quality.duplicate_report(raw)
+    assert [tuple(r) for r in report.collect()] == [("Italy", 7, 1, 2)]
+    assert ", 3), REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
