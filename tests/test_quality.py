@@ -70,3 +70,11 @@ def test_a_tasks_share_of_the_duplicate_report_stays_the_same(spark, monkeypatch
     report = quality.duplicate_report(raw)
     assert [tuple(r) for r in report.collect()] == [("Italy", 7, 1, 2)]
     assert ", 3), REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
+
+
+def test_a_tasks_share_of_the_coverage_report_stays_the_same(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 2)
+    raw = _raw(spark, [(f"2021-01-01 0{h}:00:00", "Italy", zone, 1.0, 2.0) for h in range(3) for zone in ("A", "A", "B")])
+    report = quality.hourly_coverage(raw)
+    assert [(r.zone_id, r.year, r.hours_reported) for r in report.collect()] == [("A", 2021, 3), ("B", 2021, 3)]
+    assert ", 5), REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
