@@ -15,6 +15,7 @@ from gridlens.operators.stats import annual_stats, monthly_means
 from gridlens.plans.quality_sql import LATE_ROWS_BY_ARRIVAL
 from gridlens.schemas import SOURCE_SCHEMA
 from gridlens.streaming import incremental, jobs
+from gridlens.streaming import store as store_module
 from gridlens.streaming.store import merge_batch, stored_readings
 
 UTC = dt.timezone.utc
@@ -204,3 +205,26 @@ def test_late_counts_survive_a_restart(spark, odd_dir):
     counts = jobs.late_counts(spark, f"{base}/out")
     assert_same_rows(spark_rows(counts), duck_rows(odd_dir, LATE_ROWS_BY_ARRIVAL))
     assert jobs.late_rows(spark, f"{base}/out").count() == counts.agg(F.sum("late_rows")).first()[0]
+
+
+@pytest.mark.parametrize("few", [3, 500_000])
+def test_a_merge_writes_few_files_and_finds_stored_readings_in_all_months(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(store_module, "FEW_ARRIVALS", few)
+    # Made-up readings: two in each month of 2021 but for December, which has one on each of twenty days.
+    days = [f"2021-{m:02d}-{d:02d}" for m in range(1, 12) for d in (1, 2)] + [f"2021-12-{d:02d}" for d in range(1, 21)]
+    measure = "struct<member0: double, member1: string>"
+    schema = (f"Datetime__UTC_ string, Country string, Carbon_intensity_gCO_eq_kWh__direct_ {measure}, "
+              f"Carbon_free_energy_percentage__CFE__ {measure}")
+    rows = lambda value: spark.createDataFrame([(f"{d} 00:00:00", "Italy", (value, None), (None, "n/a")) for d in days], schema)
+    table = f"{tmp_path}/readings"
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream's batches
+    try:
+        merge_batch(spark, rows(1.0), 0, table).unpersist()
+        merge_batch(spark, rows(1.0).union(rows(2.0)), 1, table).unpersist()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    got = sorted((str(r.ts.date()), r.carbon_intensity) for r in stored_readings(spark, table).collect())
+    assert got == sorted((d, v) for d in days for v in (1.0, 2.0))
+    old_months = [p for p in tmp_path.rglob("*.parquet") if "month=12" not in str(p)]
+    assert len(old_months) == 11 * 2
