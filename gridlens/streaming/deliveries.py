@@ -81,7 +81,7 @@ def load_files(spark: SparkSession, files: DataFrame, base: str) -> bool:
     )
     write_batch_partitions(uneven, f"{base}/records", ("batch",))
     raw = to_raw_rows(records.where("surplus = 0"))
-    merge_batch(spark, raw, batch, f"{base}/readings", f"{base}/quarantine", f"{base}/files").unpersist()
+    merge_batch(spark, raw, batch, f"{base}/readings", f"{base}/quarantine", f"{base}/files")
     ledger = laid_out.select("source_file", "digest", "delivered_at", file_fault().alias("reason"), number.alias("batch"))
     write_batch_partitions(ledger, f"{base}/files", ("batch",))
     return True
@@ -92,7 +92,7 @@ def load_history(spark: SparkSession, raw: DataFrame, base: str, name: str) -> b
     if not loaded_files(spark, base).where(F.col("source_file") == name).isEmpty():
         return False
     batch = new_batch()
-    merge_batch(spark, raw, batch, f"{base}/readings", f"{base}/quarantine", f"{base}/files").unpersist()
+    merge_batch(spark, raw, batch, f"{base}/readings", f"{base}/quarantine", f"{base}/files")
     write_batch_partitions(spark.createDataFrame([(name, None, None, None, batch)], LEDGER_SCHEMA), f"{base}/files", ("batch",))
     return True
 

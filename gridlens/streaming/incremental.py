@@ -91,7 +91,6 @@ def partial_state(fresh: DataFrame) -> DataFrame:
 def _merge(spark: SparkSession, raw_rows: DataFrame, batch: int, days: DataFrame, base: str) -> None:
     fresh = merge_batch(spark, raw_rows, batch, f"{base}/readings", marks=f"{base}/done")
     write_batch_partitions(partial_state(fresh), f"{base}/state", ("batch",))
-    fresh.unpersist()
     # Recorded last: a batch that failed before this point is simply run again.
     write_batch_partitions(days.withColumn("batch", F.lit(batch).cast("long")), f"{base}/done", ("batch",))
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.operators.clean import is_valid_raw, with_parsed_time
-from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_per_key, utc_instant
+from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_per_key
 from gridlens.schemas import RAW_COUNTRY, RAW_INGESTED_AT, SOURCE_SCHEMA
 from gridlens.streaming.incremental import day_batch, ingest_day
 from gridlens.streaming.store import (
@@ -65,7 +65,7 @@ def start_readings_ingest(
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, batch_id, f"{base}/readings", f"{base}/quarantine").unpersist()
+        merge_batch(batch.sparkSession, batch, batch_id, f"{base}/readings", f"{base}/quarantine")
 
     writer = arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each)
     return _start(writer, f"{base}/_checkpoints/readings", available_now, interval)
@@ -175,7 +175,6 @@ def start_monthly_means(
         session = batch.sparkSession
         fresh = merge_batch(session, batch, batch_id, f"{base}/readings", f"{base}/quarantine")
         write_batch_partitions(monthly_partials(fresh, batch_id), f"{base}/monthly_partials", ("batch",))
-        fresh.unpersist()
         if compact_every and batch_id % compact_every == compact_every - 1:
             snapshot = monthly_sums(session, base, batch_id).withColumn("upto", F.lit(batch_id).cast("long"))
             write_batch_partitions(snapshot, f"{base}/monthly_snapshots", ("upto",))
@@ -348,7 +347,9 @@ MICROS = 1_000_000
 
 
 def _hour_start_us(ts: str = "ts"):
-    return F.unix_micros(utc_instant(F.col(ts)))
+    # Names ``ts`` once: where it is still to be parsed from text, each mention parses it again.
+    since_1970 = F.col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return since_1970.cast("interval second").cast("long") * MICROS
 
 
 def _came_late(late_after_seconds: int):
@@ -434,7 +435,6 @@ def hourly_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, base: st
     earlier = None if progress is None else progress.filter(F.col("batch") < batch).agg(F.max("clock_us")).first()[0]
     if earlier is not None:
         _correct_closed_hours(spark, fresh, base, batch, earlier - (3600 + late_after_seconds) * MICROS)
-    fresh.unpersist()
     known = [v for v in (seen, earlier) if v is not None]
     if not known:
         return

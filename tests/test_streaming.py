@@ -228,3 +228,16 @@ def test_a_merge_writes_few_files_and_finds_stored_readings_in_all_months(spark,
     assert got == sorted((d, v) for d in days for v in (1.0, 2.0))
     old_months = [p for p in tmp_path.rglob("*.parquet") if "month=12" not in str(p)]
     assert len(old_months) == 11 * 2
+
+
+def test_the_new_rows_of_a_merge_are_read_back_not_compared_again(spark, raw, tmp_path):
+    raw.write.parquet(f"{tmp_path}/arrived")
+    arrived = spark.read.parquet(f"{tmp_path}/arrived")
+    table = f"{tmp_path}/readings"
+    merge_batch(spark, raw.limit(2), 0, table)
+    fresh = merge_batch(spark, arrived, 1, table)
+    assert fresh.inputFiles() and all(f"{table}/" in file for file in fresh.inputFiles())
+    stored = spark.read.parquet(table)
+    assert fresh.count() == stored.filter("batch = 1").count() > 0
+    again = merge_batch(spark, arrived, 2, table)
+    assert again.columns == fresh.columns and again.count() == 0
