@@ -80,8 +80,9 @@ def load_files(spark: SparkSession, files: DataFrame, base: str) -> bool:
         "source_file", "record", "line", F.when(F.col("surplus") > 0, "too many fields").otherwise("too few fields").alias("reason"), number.alias("batch")
     )
     write_batch_partitions(uneven, f"{base}/records", ("batch",))
-    raw = to_raw_rows(records.where("surplus = 0"))
+    raw = to_raw_rows(records.where("surplus = 0")).persist()  # a merge reads its rows several times
     merge_batch(spark, raw, batch, f"{base}/readings", f"{base}/quarantine", f"{base}/files")
+    raw.unpersist()
     ledger = laid_out.select("source_file", "digest", "delivered_at", file_fault().alias("reason"), number.alias("batch"))
     write_batch_partitions(ledger, f"{base}/files", ("batch",))
     return True

@@ -21,8 +21,7 @@ from pyspark.sql import types as T
 
 from gridlens.schemas import RAW_INGESTED_AT
 from gridlens.streaming.store import (
-    STORE_SCHEMA,
-    clean_arrivals,
+    in_store_order,
     merge_batch,
     new_readings,
     read_partitioned,
@@ -122,14 +121,11 @@ def apply_history(spark: SparkSession, raw: DataFrame, base: str) -> None:
         return
     batch = time.time_ns() // 1000
     number = F.lit(batch).cast("long")
-    arrivals = clean_arrivals(rows, day_batch()).persist()
-    fresh = new_readings(spark, arrivals, f"{base}/readings", batch, f"{base}/done").select(*STORE_SCHEMA.fieldNames()).persist()
+    fresh = new_readings(spark, rows, f"{base}/readings", batch, f"{base}/done", day_batch()).persist()
     days = rows.select(ingest_day().alias("day")).distinct()
-    by_month = fresh.withColumn("batch", number).hint("rebalance", "year", "month")
-    write_batch_partitions(by_month, f"{base}/readings", ("year", "month", "batch"))
+    write_batch_partitions(in_store_order(fresh, batch), f"{base}/readings", ("year", "month", "batch"))
     write_batch_partitions(partial_state(fresh).withColumn("batch", number), f"{base}/state", ("batch",))
     fresh.unpersist()
-    arrivals.unpersist()
     # Recorded last: until then nothing of this run counts.
     write_batch_partitions(days.withColumn("batch", number), f"{base}/done", ("batch",))
 

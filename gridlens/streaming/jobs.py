@@ -21,6 +21,7 @@ from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_
 from gridlens.schemas import RAW_COUNTRY, RAW_INGESTED_AT, SOURCE_SCHEMA
 from gridlens.streaming.incremental import day_batch, ingest_day
 from gridlens.streaming.store import (
+    MERGED_COLUMNS,
     STORE_SCHEMA,
     in_months,
     merge_batch,
@@ -67,7 +68,7 @@ def start_readings_ingest(
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch.sparkSession, batch, batch_id, f"{base}/readings", f"{base}/quarantine")
 
-    writer = arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each)
+    writer = arrivals(spark, landing, max_files_per_trigger).select(*MERGED_COLUMNS).writeStream.foreachBatch(each)
     return _start(writer, f"{base}/_checkpoints/readings", available_now, interval)
 
 
@@ -182,7 +183,7 @@ def start_monthly_means(
             f"{base}/monthly_means"
         )
 
-    writer = arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each)
+    writer = arrivals(spark, landing, max_files_per_trigger).select(*MERGED_COLUMNS).writeStream.foreachBatch(each)
     return _start(writer, f"{base}/_checkpoints/monthly", available_now, interval)
 
 

@@ -52,7 +52,7 @@ class MonthlyStore:
 
     def bring_in(self, raw: DataFrame) -> int | None:
         """Add the readings of ``raw`` that are not stored yet; the number of the new version, or None if there were none."""
-        arrivals = clean_arrivals(raw).drop("batch").persist()
+        arrivals = clean_arrivals(raw).persist()
         touched = [(r.year, r.month) for r in arrivals.select("year", "month").distinct().collect()]
         live = self._live()
         stored = self._rows([m for m in live if m[:2] in set(touched)])

@@ -241,3 +241,13 @@ def test_the_new_rows_of_a_merge_are_read_back_not_compared_again(spark, raw, tm
     assert fresh.count() == stored.filter("batch = 1").count() > 0
     again = merge_batch(spark, arrived, 2, table)
     assert again.columns == fresh.columns and again.count() == 0
+
+
+def test_a_merge_moves_its_arrivals_once(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FEW_ARRIVALS", 2)  # some months are compared whole, others narrowed first
+    table = f"{tmp_path}/readings"
+    merge_batch(spark, raw.limit(2), 0, table)
+    fresh = store_module.new_readings(spark, raw, table, 1)
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") - plan.count("BroadcastExchange ") == 1
+    assert fresh.count() == prepare(raw).count() - 1
