@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.operators.clean import is_valid_raw, with_parsed_time
 from gridlens.operators.quality import LATEST_COLUMNS, keyed_deliveries, latest_per_key
-from gridlens.schemas import RAW_COUNTRY, RAW_INGESTED_AT, SOURCE_SCHEMA
+from gridlens.schemas import RAW_COUNTRY, RAW_INGESTED_AT, RAW_TIME, SOURCE_SCHEMA
 from gridlens.streaming.incremental import day_batch, ingest_day
 from gridlens.streaming.store import (
     MERGED_COLUMNS,
@@ -539,13 +539,15 @@ def start_late_counts(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long")
-        valid = with_parsed_time(batch).filter(is_valid_raw()).withColumn("late", _came_late(late_after_seconds)).persist()
-        write_batch_partitions(valid.filter("late").drop("ts", "late").withColumn("batch", number), f"{base}/late", ("batch",))
-        counts = valid.groupBy(F.col(RAW_COUNTRY).alias("country"), ingest_day().alias("arrival_date")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows")
+        timed, came_late = with_parsed_time(batch), _came_late(late_after_seconds)
+        # Only a row whose time could be parsed is late, so its text need not be parsed again to see that it is valid.
+        late = timed.filter(came_late & is_valid_raw(F.col(RAW_TIME))).drop("ts")
+        write_batch_partitions(late.withColumn("batch", number), f"{base}/late", ("batch",))
+        # The batch is read a second time: keeping its whole rows in memory for the counts takes several times the size of its files.
+        counts = timed.groupBy(F.col(RAW_COUNTRY).alias("country"), ingest_day().alias("arrival_date")).agg(
+            F.count_if(is_valid_raw()).alias("rows"), F.count_if(is_valid_raw() & came_late).alias("late_rows")
         )
-        write_batch_partitions(counts.withColumn("batch", number), f"{base}/arrivals", ("batch",))
-        valid.unpersist()
+        write_batch_partitions(counts.filter("rows > 0").withColumn("batch", number), f"{base}/arrivals", ("batch",))
 
     writer = arrivals(spark, landing, max_files_per_trigger).writeStream.foreachBatch(each)
     return _start(writer, f"{base}/_checkpoints/arrivals", available_now, interval)

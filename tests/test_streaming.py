@@ -207,6 +207,28 @@ def test_late_counts_survive_a_restart(spark, odd_dir):
     assert jobs.late_rows(spark, f"{base}/out").count() == counts.agg(F.sum("late_rows")).first()[0]
 
 
+def test_late_counts_keep_no_arrivals_in_memory(spark, raw, monkeypatch):
+    base = tempfile.mkdtemp()
+    context = spark.sparkContext._jsc
+    before = set(context.getPersistentRDDs())
+    kept = []
+    write = jobs.write_batch_partitions
+
+    def write_and_look(df, path, partition_by):
+        write(df, path, partition_by)
+        kept.append(set(context.getPersistentRDDs()) - before)
+
+    monkeypatch.setattr(jobs, "write_batch_partitions", write_and_look)
+    # Made-up row: the only one of its country, with a time that does not exist.
+    bad = spark.createDataFrame([raw_row("2021-02-30 00:00:00", "Norway", 1.0, 1.0)], SOURCE_SCHEMA)
+    _land(spark, raw.unionByName(bad), f"{base}/landing")
+    jobs.start_late_counts(spark, f"{base}/landing", f"{base}/out").awaitTermination()
+    assert kept == [set(), set()]
+    counts = jobs.late_counts(spark, f"{base}/out").select("country", "arrival_date", "rows", "late_rows").collect()
+    assert ("Italy", dt.date(2021, 2, 1), 1, 1) in [tuple(r) for r in counts]
+    assert "Norway" not in {r.country for r in counts}
+
+
 @pytest.mark.parametrize("few", [3, 500_000])
 def test_a_merge_writes_few_files_and_finds_stored_readings_in_all_months(spark, tmp_path, monkeypatch, few):
     monkeypatch.setattr(store_module, "FEW_ARRIVALS", few)
