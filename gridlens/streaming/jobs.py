@@ -358,11 +358,25 @@ def _came_late(late_after_seconds: int):
     return F.unix_micros(F.col(RAW_INGESTED_AT)) > close_us
 
 
+def _is_on_time(late_after_seconds: int):
+    """True for valid rows that came before their hour closed, false for valid rows that came later, never true or false for others."""
+    # Where the time text is not valid the comparison gives null, so the text need not be parsed again to see that.
+    return F.when(is_valid_raw(F.col(RAW_TIME)), ~_came_late(late_after_seconds))
+
+
 def split_on_time(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> tuple[DataFrame, DataFrame]:
     """Raw rows that are valid and on time, and valid rows that came after their hour closed."""
-    parsed = with_parsed_time(raw).filter(is_valid_raw())
-    on_time = ~_came_late(late_after_seconds)
-    return parsed.filter(on_time).drop("ts"), parsed.filter(~on_time).drop("ts")
+    timed, on_time = with_parsed_time(raw), _is_on_time(late_after_seconds)
+    return timed.filter(on_time).drop("ts"), timed.filter(~on_time).drop("ts")
+
+
+def days_and_clock(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> tuple[list[tuple[int, int, int, int]], int | None]:
+    """(year, month, day, rows) of the on-time rows of every day, and the latest ``ingested_at`` of all rows in epoch microseconds."""
+    days = with_parsed_time(raw).groupBy(F.to_date("ts").alias("date")).agg(
+        F.count_if(_is_on_time(late_after_seconds)).alias("rows"), F.max(F.unix_micros(RAW_INGESTED_AT)).alias("latest")
+    )
+    found = days.select(F.year("date"), F.month("date"), F.dayofmonth("date"), "rows", "latest").collect()
+    return [tuple(r[:4]) for r in found if r.rows], max((r.latest for r in found if r.latest is not None), default=None)
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
@@ -430,8 +444,8 @@ def hourly_batch(spark: SparkSession, raw_batch: DataFrame, batch: int, base: st
     """One micro-batch: late rows aside, new on-time rows stored, clock moved, closed hours appended."""
     on_time, late = split_on_time(raw_batch, late_after_seconds)
     write_batch_partitions(late.withColumn("batch", F.lit(batch).cast("long")), f"{base}/late", ("batch",))
-    fresh = merge_batch(spark, on_time, batch, f"{base}/on_time")
-    seen = raw_batch.agg(F.max(F.unix_micros(F.col(RAW_INGESTED_AT)))).first()[0]
+    days, seen = days_and_clock(raw_batch, late_after_seconds)
+    fresh = merge_batch(spark, on_time, batch, f"{base}/on_time", days=days)
     progress = read_partitioned(spark, f"{base}/progress", PROGRESS_SCHEMA)
     earlier = None if progress is None else progress.filter(F.col("batch") < batch).agg(F.max("clock_us")).first()[0]
     if earlier is not None:

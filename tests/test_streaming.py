@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import assert_same_rows, duck_rows, spark_rows
 from gridlens.operators.clean import prepare
@@ -273,3 +274,28 @@ def test_a_merge_moves_its_arrivals_once(spark, raw, tmp_path, monkeypatch):
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") - plan.count("BroadcastExchange ") == 1
     assert fresh.count() == prepare(raw).count() - 1
+
+
+def test_the_clock_and_the_days_of_a_batch_come_from_one_pass(spark, raw, tmp_path, monkeypatch):
+    # Made-up rows that are neither on time nor late; the second one moves the clock all the same.
+    odd = spark.createDataFrame(
+        [
+            raw_row("2021-01-03 00:00:00", None, 1.0, 1.0),
+            raw_row("no time", "Italy", 1.0, 1.0, ingested=dt.datetime(2021, 2, 2, tzinfo=UTC)),
+            raw_row(None, "Italy", 1.0, 1.0),
+            (*raw_row("2021-01-04 00:00:00", "Italy", 1.0, 1.0)[:-1], None),
+        ],
+        T.StructType([T.StructField(f.name, f.dataType) for f in SOURCE_SCHEMA]),
+    )
+    batch = raw.unionByName(odd)
+    days, clock = jobs.days_and_clock(batch)
+    assert sorted(days) == [(2021, 1, 1, 3), (2021, 3, 1, 1)]
+    assert clock == dt.datetime(2021, 2, 2, tzinfo=UTC).timestamp() * 1_000_000
+    assert jobs.days_and_clock(batch.limit(0)) == ([], None)
+    on_time, late = jobs.split_on_time(batch)
+    assert (on_time.count(), late.count()) == (4, 2)
+
+    monkeypatch.setattr(store_module, "_rows_per_day", lambda raw: pytest.fail("the days are counted a second time"))
+    jobs.hourly_batch(spark, batch, 0, str(tmp_path))
+    jobs.close_open_hours(spark, str(tmp_path))
+    assert sorted((r.country, r.rows) for r in jobs.hourly_result(spark, str(tmp_path)).collect()) == [("Italy", 1), ("Italy", 1), ("Sweden", 1)]
